@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame building blocks shared by the analyses."""
 
 from tessera.operators.distribution import cached, checkpointed, hot_keys, spread
-from tessera.operators.joins import co_rated_pairs, least_title, lookup, pair_moments, with_titles
+from tessera.operators.joins import co_rated_pairs, least_title, lookup, pair_moments, salted_join, with_titles
 from tessera.operators.ranking import extremes, first_per_group, preview, sort_by, top_k, top_per_group
 from tessera.operators.relational import (
     activity,
@@ -42,6 +42,7 @@ __all__ = [
     "preview",
     "project",
     "run_sql",
+    "salted_join",
     "sort_by",
     "spread",
     "sum_by",

@@ -41,6 +41,36 @@ def lookup(titles: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     return titles.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
 
 
+def salted_join(
+    split: DataFrame,
+    copy: DataFrame,
+    key: str,
+    *,
+    hot_rows: int = 2000,
+    max_salt: int = 512,
+) -> DataFrame:
+    """Inner equi-join on ``key`` that spreads hot keys over several tasks.
+
+    Keys with at least ``hot_rows`` rows on the ``split`` side get ``s =
+    ceil(rows / hot_rows)`` salt buckets (at most ``max_salt``): each of their
+    ``split`` rows goes to one bucket, chosen by a hash of the row, and their
+    ``copy`` rows are copied into every bucket.  Each ``split`` row therefore
+    still meets each ``copy`` row exactly once.  Other keys join as usual.
+    The hot-key list is bounded and broadcast.  Put the larger side first.
+    """
+    hot = hot_keys(split, key, hot_rows, MAX_HOT_KEYS).select(
+        key, F.least(F.lit(max_salt), F.ceil(F.col("rows") / F.lit(hot_rows))).cast("int").alias("_salts")
+    )
+    split_cols = [c for c in split.columns if c != key]
+    s = split.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*split_cols), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
+    )
+    c = copy.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    )
+    return s.drop("_salts").join(c.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
 def co_rated_pairs(
     ratings: DataFrame,
     user: str = "user_id",
@@ -57,34 +87,14 @@ def co_rated_pairs(
     with a NULL rating take no part.
 
     The self-join is an equi-join on the user with the residual ``item1 <
-    item2``.  A user with ``n`` rows yields about ``n*n/2`` pairs, so users
-    with at least ``hot_rows`` rows are split: each of their left-side rows
-    goes to one of ``s = ceil(n / hot_rows)`` salt buckets and their right-side
-    rows are copied to all ``s`` buckets, so their pairs are produced by ``s``
-    tasks instead of one.  Every left row still meets every right row exactly
-    once.  The hot-user list is bounded and broadcast.
+    item2``.  A user with ``n`` rows yields about ``n*n/2`` pairs, so heavy
+    users are salted (``salted_join``) and their pairs come from many tasks.
     """
-    r = ratings.where(F.col(rating).isNotNull()).select(
-        F.col(user).alias("user_id"), F.col(item).alias("item"), F.col(rating).alias("rating")
-    )
-    hot = hot_keys(r, "user_id", hot_rows, MAX_HOT_KEYS).select(
-        "user_id", F.least(F.lit(max_salt), F.ceil(F.col("rows") / F.lit(hot_rows))).cast("int").alias("salts")
-    )
-    salted = r.join(F.broadcast(hot), "user_id", "left").withColumn("salts", F.coalesce(F.col("salts"), F.lit(1)))
-    left = salted.select(
-        "user_id",
-        F.pmod(F.xxhash64("item", "rating"), F.col("salts")).cast("int").alias("salt"),
-        F.col("item").alias("item1"),
-        F.col("rating").alias("rating1"),
-    )
-    right = salted.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-        F.col("item").alias("item2"),
-        F.col("rating").alias("rating2"),
-    )
-    joined = left.join(right, ["user_id", "salt"]).where(F.col("item1") < F.col("item2"))
-    return joined.select("user_id", "item1", "item2", "rating1", "rating2")
+    r = ratings.where(F.col(rating).isNotNull())
+    left = r.select(F.col(user).alias("user_id"), F.col(item).alias("item1"), F.col(rating).alias("rating1"))
+    right = r.select(F.col(user).alias("user_id"), F.col(item).alias("item2"), F.col(rating).alias("rating2"))
+    joined = salted_join(left, right, "user_id", hot_rows=hot_rows, max_salt=max_salt)
+    return joined.where(F.col("item1") < F.col("item2")).select("user_id", "item1", "item2", "rating1", "rating2")
 
 
 def pair_moments(pairs: DataFrame) -> DataFrame:

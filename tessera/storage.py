@@ -64,6 +64,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all entries of the folder ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
