@@ -204,11 +204,19 @@ def events_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) ->
     return sessions(ev, gap_seconds=gap_minutes * 60)
 
 
-def events_approx_hourly_users(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per (hour bucket, domain), HyperLogLog++ with relative error ``rsd``."""
+def events_approx_hourly_users(spark: SparkSession, tables: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per (hour bucket, domain) from mergeable HLL sketches.
+
+    Sketches with ``2**lg_k`` buckets (relative error about 1% at
+    ``lg_k=14``) are built per partition and merged; small groups are counted
+    exactly by the sketch's list mode.  A group without users gives 0.
+    """
     ev = normalize(_events(spark, tables), keep_time=True)
     keyed = ev.select(hour_bucket("event_time").alias("time_bucket"), host_domain("host").alias("domain"), "user_id")
-    return keyed.groupBy("time_bucket", "domain").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+    sketch = F.hll_sketch_agg("user_id", lg_k)
+    return keyed.groupBy("time_bucket", "domain").agg(
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_users")
+    )
 
 
 def events_approx_top_terms(spark: SparkSession, tables: str, k: int = 5, tracked: int = 10_000) -> DataFrame:
