@@ -22,8 +22,11 @@ FIELDS_SCHEMA = (
 STATUS_HOURLY_SCHEMA = "hour TIMESTAMP, status INT, n BIGINT"
 
 
-def _lines(spark: SparkSession, log_folder: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(log_folder)
+def _lines(spark: SparkSession, log_folder: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(log_folder)
 
 
 def access_log_stream_fields(
@@ -31,7 +34,7 @@ def access_log_stream_fields(
     log_folder: str,
     sink: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Parse log lines as files arrive and append the fields to a Parquet sink.
 
@@ -60,7 +63,7 @@ def access_log_stream_status_hourly(
     log_folder: str,
     sink: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running request counts per UTC hour and status; late lines update their hour.
 

@@ -8,12 +8,8 @@ these queries with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions import host_domain, hour_bucket
 from tessera.plans.clickstream import EVENT_COLUMNS, EVENTS_SCHEMA, normalize, searches, top_search
@@ -25,14 +21,15 @@ ACTIVITY_SCHEMA = "time_bucket STRING, domain STRING, section STRING, user_id BI
 TERM_SCHEMA = "month_bucket STRING, term STRING, search_frequency BIGINT"
 
 
-def read_event_stream(spark: SparkSession, events_folder: str, files_per_batch: int = 1) -> DataFrame:
-    """JSON event files from ``events_folder`` as a stream, typed by the declared schema."""
-    return (
-        spark.readStream.schema(EVENTS_SCHEMA)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .json(events_folder)
-    )
+def read_event_stream(spark: SparkSession, events_folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """JSON event files from ``events_folder`` as a stream, typed by the declared schema.
+
+    ``files_per_batch`` caps the files per micro-batch (no cap by default).
+    """
+    reader = spark.readStream.schema(EVENTS_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.json(events_folder)
 
 
 def _run(df: DataFrame, mode: str, checkpoint: str, table: ChangelogTable) -> None:
@@ -46,16 +43,10 @@ def _run(df: DataFrame, mode: str, checkpoint: str, table: ChangelogTable) -> No
     query.awaitTermination()
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an event the first time its id is seen: its earliest row in that batch."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows["_uid"] = rows["user"].map(lambda u: None if u is None else u.get("id") if isinstance(u, dict) else u["id"])
-    order = ["received_at", "action", "timestamp", "url", "_uid"]
-    rows = rows.sort_values(order, na_position="first", kind="mergesort")
-    state.update((True,))
-    yield rows.head(1)[EVENT_COLUMNS]
+FIRST_SCHEMA = (
+    "event_id BIGINT, first STRUCT<received_at: TIMESTAMP, action: STRING, timestamp: STRING, url: STRING, "
+    "uid: BIGINT, user: STRUCT<id: BIGINT>>"
+)
 
 
 def events_stream_dedup(
@@ -63,32 +54,27 @@ def events_stream_dedup(
     events_folder: str,
     sink: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Write each event once, as first delivered, from a stream in arrival order.
+    """One row per event, its first delivery, kept current as events stream in.
 
-    The state per event id is one flag.  Within a micro-batch the earliest
-    delivery wins (ties by action, timestamp, url, user id, NULLs first); a
-    later delivery of a seen id is dropped.  The Parquet sink commits each
-    batch once, so a restart writes no event twice.
+    The state holds one row per event id: the least delivery by arrival time,
+    then action, timestamp, url and user id (NULLs first), so the result does
+    not depend on batch boundaries, file order or restarts.  Each batch
+    writes only the events it touched to the changelog table; the sink's
+    current content is the latest row of each event.
     """
     base = work_dir(spark, "events_stream_dedup")
-    sink = sink or f"{base}/sink"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    table = ChangelogTable(spark, sink or f"{base}/sink", ["event_id"])
     events = read_event_stream(spark, events_folder, files_per_batch)
-    firsts = events.groupBy("event_id").applyInPandasWithState(
-        _first_delivery, EVENTS_SCHEMA, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout
-    )
-    query = (
-        firsts.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(EVENTS_SCHEMA).parquet(sink)
+    first = F.min(
+        F.struct(
+            "received_at", "action", "timestamp", "url", F.col("user.id").alias("uid"), F.col("user").alias("user")
+        )
+    ).alias("first")
+    _run(events.groupBy("event_id").agg(first), "update", checkpoint or f"{base}/checkpoint", table)
+    current = table.current(FIRST_SCHEMA)
+    return current.select("event_id", *[F.col(f"first.{c}").alias(c) for c in EVENT_COLUMNS[1:]])
 
 
 def events_stream_hourly_activity(
@@ -96,7 +82,7 @@ def events_stream_hourly_activity(
     events_folder: str,
     sink: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hourly activity per domain and section, kept current as events arrive.
 
@@ -121,7 +107,7 @@ def events_stream_top_search(
     events_folder: str,
     sink: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The most searched term per month, kept current as events arrive."""
     base = work_dir(spark, "events_stream_top_search")
