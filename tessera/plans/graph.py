@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import non_space_tokens
@@ -146,6 +146,8 @@ class Search:
     vertices first reached in round ``r`` (round 0 is the source).  Every
     write goes to a new attempt folder and counts once Spark has committed it,
     so an interrupted write is simply ignored and nothing is ever overwritten.
+    Each round is one Spark job: its size and whether it reached the target
+    are observed while it is written.
     """
 
     def __init__(self, spark: SparkSession, edges: DataFrame, source: int, work: str):
@@ -157,6 +159,7 @@ class Search:
             edges_path = self._attempt(f"{self.work}/edges")
             edges.where(F.col("dst").isNotNull()).select("src", "dst").write.parquet(edges_path)
         self.edges = spark.read.parquet(edges_path)
+        self.rounds = self._finished_rounds()
 
     def _attempt(self, folder: str) -> str:
         return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
@@ -167,28 +170,35 @@ class Search:
                 return f"{folder}/{d}"
         return None
 
-    def _round_folder(self, r: int) -> str:
-        return f"{self.work}/rounds/round={r}"
-
-    def finished_rounds(self) -> dict[int, str]:
-        """Round number to the committed folder holding it."""
+    def _finished_rounds(self) -> dict[int, str]:
         done = {}
         for d in list_dirs(self.spark, f"{self.work}/rounds"):
             if d.startswith("round="):
-                path = self._committed(self._round_folder(int(d[6:])))
+                path = self._committed(f"{self.work}/rounds/{d}")
                 if path:
                     done[int(d[6:])] = path
         return done
 
     def round(self, r: int) -> DataFrame:
-        return self.spark.read.schema(ROUND_SCHEMA).parquet(self.finished_rounds()[r])
+        return self.spark.read.schema(ROUND_SCHEMA).parquet(self.rounds[r])
 
     def visited(self) -> DataFrame:
-        return self.spark.read.schema(ROUND_SCHEMA).parquet(*self.finished_rounds().values())
-
-    def _write_round(self, r: int, df: DataFrame) -> int:
-        df.write.parquet(self._attempt(self._round_folder(r)))
-        return self.round(r).count()
+        return self.spark.read.schema(ROUND_SCHEMA).parquet(*[self.rounds[r] for r in sorted(self.rounds)])
+
+    def _stats(self, df: DataFrame, target: int | None) -> tuple[int, bool]:
+        hit = F.lit(0) if target is None else F.when(F.col("vertex_id") == target, 1).otherwise(0)
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max(hit), F.lit(0)).alias("hit")).first()
+        return int(row.n), bool(row.hit)
+
+    def _write_round(self, r: int, df: DataFrame, target: int | None) -> tuple[int, bool]:
+        obs = Observation(f"round_{r}_{uuid.uuid4().hex[:8]}")
+        hit = F.lit(0) if target is None else F.when(F.col("vertex_id") == target, 1).otherwise(0)
+        observed = df.observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.max(hit), F.lit(0)).alias("hit"))
+        path = self._attempt(f"{self.work}/rounds/round={r}")
+        observed.write.parquet(path)
+        self.rounds[r] = path
+        stats = obs.get
+        return int(stats["n"]), bool(stats["hit"])
 
     def run(self, max_depth: int = MAX_DEPTH, target: int | None = None) -> DataFrame:
         """Run rounds until the frontier is empty, ``max_depth`` rounds are done, or ``target`` is reached.
@@ -196,21 +206,18 @@ class Search:
         Finished rounds are kept, so calling ``run`` again resumes.  Returns
         ``(vertex_id, distance)`` of every reached vertex.
         """
-        done = self.finished_rounds()
-        if not done:
+        if not self.rounds:
             seed = self.spark.createDataFrame([(self.source, 0, 0)], ROUND_SCHEMA)
-            self._write_round(0, seed)
-            done = {0: None}
-        last = max(done)
-        size = self.round(last).count()
-        while size > 0 and last < max_depth:
-            if target is not None and self.round(last).where(F.col("vertex_id") == target).limit(1).count():
-                break
+            size, found = self._write_round(0, seed, target)
+        else:
+            size, found = self._stats(self.round(max(self.rounds)), target)
+        last = max(self.rounds)
+        while size > 0 and last < max_depth and not found:
             frontier = self.round(last)
             step = expand(frontier, self.edges, broadcast_frontier=size <= BROADCAST_FRONTIER_ROWS)
             fresh = step.join(self.visited().select("vertex_id"), "vertex_id", "left_anti")
             last += 1
-            size = self._write_round(last, fresh)
+            size, found = self._write_round(last, fresh, target)
         return self.visited().select("vertex_id", "distance")
 
 
