@@ -24,15 +24,18 @@ def with_titles(
     """Label every row of ``df`` with the least title of its ``key``; NULL when unknown.
 
     Unknown ids never fail.  With ``bounded=True`` the caller promises that
-    ``df`` is small (a top-k result): its keys are broadcast to filter the
-    catalog before the catalog is reduced, so the catalog is scanned once and
-    nothing large is shuffled.  Otherwise Spark plans the join, and adaptive
-    execution switches to a broadcast when the reduced catalog proves small.
+    ``df`` is small (a top-k result with distinct rows): it is broadcast to
+    the catalog scan in a right outer join and the few matches are reduced
+    to the least title per row, so the catalog is read once, nothing large is
+    shuffled and ``df`` is computed once.  Otherwise Spark plans the join,
+    and adaptive execution switches to a broadcast when the reduced catalog
+    proves small.
     """
     cat = titles.select(key, title)
     if bounded:
-        cat = cat.join(F.broadcast(df.select(key).distinct()), key, "left_semi")
-        return df.join(F.broadcast(least_title(cat, key, title)), key, "left")
+        cols = df.columns
+        joined = cat.join(F.broadcast(df), key, "right")
+        return joined.groupBy(*cols).agg(F.min(title).alias(title)).select(*cols, title)
     return df.join(least_title(cat, key, title), key, "left")
 
 
