@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import top_per_group, with_titles
+from tessera.operators import checkpointed, top_per_group, with_titles
 from tessera.plans.ratings import latest_per_pair
 from tessera.sources import read_table
 from tessera.storage import checkpoint_root, work_dir
@@ -81,7 +81,7 @@ def rating_factorization(spark: SparkSession, tables: str, model_path: str | Non
     """
     model_path = model_path or work_dir(spark, "rating_model")
     rated, _, _ = _with_int_ids(labels(spark, tables))
-    rated = rated.persist()
+    rated = checkpointed(rated)
     model = fit(rated)
     model.write().save(model_path)
     scored = ALSModel.load(model_path).transform(rated)
@@ -93,20 +93,22 @@ def factorized_recommendations(spark: SparkSession, tables: str, k: int = 10) ->
     """Top ``k`` movies each user has not rated, by predicted rating, with titles.
 
     Users are grouped by how many movies they rated; each group asks the
-    model for ``k`` plus that many candidates (a power of two at most twice
-    the need), so after removing rated movies ``k`` remain whenever the
-    catalog allows.  MLlib scores users against items in blocks.
+    model for ``k`` plus that many candidates (rounded up to a power of four),
+    so after removing rated movies ``k`` remain whenever the catalog allows.
+    The number of groups grows with the logarithm of the largest count, and
+    MLlib scores each group's users against the items in blocks.
     """
     rated, users, items = _with_int_ids(labels(spark, tables))
-    rated = rated.persist()
+    rated = checkpointed(rated)
     model = fit(rated)
     per_user = rated.groupBy("uid").agg(F.count(F.lit(1)).alias("n_rated"))
-    per_user = per_user.withColumn("bucket", F.ceil(F.log2(F.col("n_rated") + 1)).cast("int"))
+    # Bucket b holds users with fewer than 4**b rated movies; few buckets, so few model calls.
+    per_user = per_user.withColumn("bucket", F.ceil(F.log2(F.col("n_rated") + 1) / 2).cast("int"))
     buckets = sorted(r.bucket for r in per_user.select("bucket").distinct().collect())
     recs = None
     for b in buckets:
         subset = per_user.where(F.col("bucket") == b).select("uid")
-        part = model.recommendForUserSubset(subset, k + 2**b)
+        part = model.recommendForUserSubset(subset, k + 4**b)
         recs = part if recs is None else recs.unionByName(part)
     cand = recs.select("uid", F.inline("recommendations")).select(
         "uid", "iid", F.col("rating").cast("double").alias("predicted_rating")
