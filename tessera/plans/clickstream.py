@@ -305,3 +305,50 @@ g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL
 k AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS n_events FROM k GROUP BY user_id, sid
 """
+
+
+FUNNEL_STAGES = ("page_view", "add_to_cart", "purchase")
+
+
+def events_monthly_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly purchase funnel: distinct identified users who viewed, carted and bought.
+
+    Actions are compared lower-cased; only rows with a user and a readable
+    event time count.  ``cart_rate`` is carters per viewer and
+    ``purchase_rate`` buyers per carter (NULL when the base is 0).  Users are
+    made distinct per (month, stage) first, so a very active month or user is
+    combined map-side before the shuffle.
+    """
+    ev = normalize(_events(spark, tables), keep_time=True)
+    stage = F.lower("action")
+    rows = ev.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & stage.isin(*FUNNEL_STAGES))
+    distinct = rows.select(month_bucket("event_time").alias("month_bucket"), stage.alias("stage"), "user_id").distinct()
+    per = distinct.groupBy("month_bucket").agg(
+        *[F.count(F.when(F.col("stage") == s, F.lit(1))).alias(name) for s, name in zip(FUNNEL_STAGES, ("viewers", "carters", "buyers"))]
+    )
+    return per.select(
+        "month_bucket",
+        "viewers",
+        "carters",
+        "buyers",
+        _ratio("carters", "viewers").alias("cart_rate"),
+        _ratio("buyers", "carters").alias("purchase_rate"),
+    )
+
+
+def _ratio(num: str, den: str) -> Column:
+    return F.when(F.col(den) > 0, F.col(num) / F.col(den))
+
+
+EVENTS_MONTHLY_FUNNEL_SQL = NORMALIZED_SQL + """
+, s AS (SELECT DISTINCT strftime(event_time, '%Y%m') AS month_bucket, lower(action) AS stage, user_id FROM n
+        WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND lower(action) IN ('page_view', 'add_to_cart', 'purchase')),
+c AS (SELECT month_bucket, count(*) FILTER (WHERE stage = 'page_view') AS viewers,
+             count(*) FILTER (WHERE stage = 'add_to_cart') AS carters,
+             count(*) FILTER (WHERE stage = 'purchase') AS buyers
+      FROM s GROUP BY month_bucket)
+SELECT month_bucket, viewers, carters, buyers,
+       CASE WHEN viewers > 0 THEN carters / viewers END AS cart_rate,
+       CASE WHEN carters > 0 THEN buyers / carters END AS purchase_rate
+FROM c
+"""

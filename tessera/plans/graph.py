@@ -299,3 +299,30 @@ SELECT 1::BIGINT AS source, 1030::BIGINT AS target, (SELECT distance FROM t) AS
        (SELECT count(*) FROM edges e JOIN dist d ON e.src = d.vertex_id
         WHERE e.dst = 1030 AND d.distance = (SELECT distance FROM t) - 1) AS hits
 """
+
+
+def graph_link_reciprocity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per vertex: distinct out-links (self-links aside), how many are listed back, and their share.
+
+    Links are distinct (source, target) pairs, so repeated tokens count once.
+    A link is reciprocated when the target also lists the source.  The
+    reversed links are joined on the whole pair, so hub vertices do not
+    concentrate the join.
+    """
+    links = _edges(spark, tables).where(F.col("src") != F.col("dst")).distinct()
+    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("back"))
+    marked = links.join(back, ["src", "dst"], "left")
+    return marked.groupBy(F.col("src").alias("vertex_id")).agg(
+        F.count(F.lit(1)).alias("out_links"),
+        F.count("back").alias("reciprocated"),
+        (F.count("back") / F.count(F.lit(1))).alias("reciprocity"),
+    )
+
+
+GRAPH_LINK_RECIPROCITY_SQL = _EDGES_SQL + """
+, e AS (SELECT t[1]::BIGINT AS src, unnest(t[2:])::BIGINT AS dst FROM lines WHERE len(t) > 1),
+l AS (SELECT DISTINCT src, dst FROM e WHERE src <> dst)
+SELECT l.src AS vertex_id, count(*) AS out_links, count(r.src) AS reciprocated,
+       count(r.src)::DOUBLE / count(*) AS reciprocity
+FROM l LEFT JOIN l r ON r.src = l.dst AND r.dst = l.src GROUP BY l.src
+"""
