@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -132,9 +132,13 @@ def activity(df: DataFrame, keys: Sequence[str | Column], event: str | Column, u
 
 
 def with_group_count(df: DataFrame, keys: Sequence[str], col: str, name: str = "group_count") -> DataFrame:
-    """Every row plus the non-NULL count of ``col`` over its whole key group.
+    """Every row plus the non-NULL count of ``col`` over its whole key group (NULL keys form a group).
 
-    Prefer ``count_by`` when one row per group is enough: a window keeps all
-    rows of a group together in one task.
+    The counts are a map-side-combined aggregate joined back on the keys, not
+    a window, so a group holding a large share of the rows is not gathered
+    into one task.
     """
-    return df.withColumn(name, F.count(F.col(col)).over(Window.partitionBy(*keys)))
+    tags = {k: f"_key{i}" for i, k in enumerate(keys)}
+    counts = df.groupBy(*[F.col(k).alias(t) for k, t in tags.items()]).agg(F.count(F.col(col)).alias(name))
+    cond = [F.col(k).eqNullSafe(F.col(t)) for k, t in tags.items()]
+    return df.join(counts, cond, "left").drop(*tags.values())
