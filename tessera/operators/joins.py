@@ -44,6 +44,16 @@ def lookup(titles: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     return titles.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
 
 
+def salt_counts(split: DataFrame, key: str, hot_rows: int = 2000, max_salt: int = 512) -> DataFrame:
+    """``(key, _salts)`` for keys with at least ``hot_rows`` rows: ``ceil(rows / hot_rows)``, at most ``max_salt``.
+
+    At most ``MAX_HOT_KEYS`` rows, so it can be broadcast.
+    """
+    return hot_keys(split, key, hot_rows, MAX_HOT_KEYS).select(
+        key, F.least(F.lit(max_salt), F.ceil(F.col("rows") / F.lit(hot_rows))).cast("int").alias("_salts")
+    )
+
+
 def salted_join(
     split: DataFrame,
     copy: DataFrame,
@@ -51,6 +61,7 @@ def salted_join(
     *,
     hot_rows: int = 2000,
     max_salt: int = 512,
+    salts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that spreads hot keys over several tasks.
 
@@ -59,11 +70,11 @@ def salted_join(
     ``split`` rows goes to one bucket, chosen by a hash of the row, and their
     ``copy`` rows are copied into every bucket.  Each ``split`` row therefore
     still meets each ``copy`` row exactly once.  Other keys join as usual.
-    The hot-key list is bounded and broadcast.  Put the larger side first.
+    The hot-key list is bounded and broadcast; pass ``salts`` (from
+    ``salt_counts``) to reuse one list across several joins.  Put the larger
+    side first.
     """
-    hot = hot_keys(split, key, hot_rows, MAX_HOT_KEYS).select(
-        key, F.least(F.lit(max_salt), F.ceil(F.col("rows") / F.lit(hot_rows))).cast("int").alias("_salts")
-    )
+    hot = salts if salts is not None else salt_counts(split, key, hot_rows, max_salt)
     split_cols = [c for c in split.columns if c != key]
     s = split.join(F.broadcast(hot), key, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*split_cols), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import non_space_tokens
-from tessera.operators import count_by, extremes
+from tessera.operators import count_by, extremes, salted_join
+from tessera.operators.joins import salt_counts
 from tessera.sources import read_csv, read_lines, read_table
 from tessera.storage import is_committed, list_dirs, work_dir
 
@@ -106,18 +107,26 @@ def degree_extremes(spark: SparkSession, tables: str, names_text: str) -> DataFr
     return ext.join(F.broadcast(wanted), "vertex_id", "left").select("kind", "vertex_id", "name", "degree")
 
 
-def expand(frontier: DataFrame, edges: DataFrame, broadcast_frontier: bool = False) -> DataFrame:
+def expand(
+    frontier: DataFrame, edges: DataFrame, broadcast_frontier: bool = False, salts: DataFrame | None = None
+) -> DataFrame:
     """One breadth-first step from ``frontier (vertex_id, distance)`` over ``edges (src, dst)``.
 
     Returns ``(vertex_id, distance, hits)`` for every target of an edge leaving
     the frontier: one more than the least source distance, and the number of
     such edges.  With ``broadcast_frontier`` the frontier is shipped to the
-    edge scan and the edges are never shuffled.
+    edge scan and the edges are never shuffled.  Otherwise the join is
+    shuffled, and hub sources listed in ``salts`` have their edges split over
+    several tasks.
     """
     f = frontier.select(F.col("vertex_id").alias("src"), "distance")
+    e = edges.where(F.col("dst").isNotNull())
     if broadcast_frontier:
-        f = F.broadcast(f)
-    reached = edges.where(F.col("dst").isNotNull()).join(f, "src")
+        reached = e.join(F.broadcast(f), "src")
+    elif salts is not None:
+        reached = salted_join(e, f, "src", salts=salts)
+    else:
+        reached = e.join(f, "src")
     return reached.groupBy(F.col("dst").alias("vertex_id")).agg(
         (F.min("distance") + 1).cast("int").alias("distance"), F.count(F.lit(1)).alias("hits")
     )
@@ -160,6 +169,14 @@ class Search:
             edges.where(F.col("dst").isNotNull()).select("src", "dst").write.parquet(edges_path)
         self.edges = spark.read.parquet(edges_path)
         self.rounds = self._finished_rounds()
+        self._salts: DataFrame | None = None
+
+    def hub_salts(self) -> DataFrame:
+        """Salt counts of hub sources, computed once per search (at most 10,000 rows)."""
+        if self._salts is None:
+            rows = salt_counts(self.edges, "src").collect()
+            self._salts = F.broadcast(self.spark.createDataFrame(rows, "src BIGINT, _salts INT"))
+        return self._salts
 
     def _attempt(self, folder: str) -> str:
         return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
@@ -214,7 +231,8 @@ class Search:
         last = max(self.rounds)
         while size > 0 and last < max_depth and not found:
             frontier = self.round(last)
-            step = expand(frontier, self.edges, broadcast_frontier=size <= BROADCAST_FRONTIER_ROWS)
+            small = size <= BROADCAST_FRONTIER_ROWS
+            step = expand(frontier, self.edges, broadcast_frontier=small, salts=None if small else self.hub_salts())
             fresh = step.join(self.visited().select("vertex_id"), "vertex_id", "left_anti")
             last += 1
             size, found = self._write_round(last, fresh, target)
