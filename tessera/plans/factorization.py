@@ -55,7 +55,7 @@ def _with_int_ids(rated: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFr
     return out, users, items
 
 
-def fit(rated: DataFrame, rank: int = 12, max_iter: int = 12, reg: float = 0.08, seed: int = 7) -> ALSModel:
+def fit(rated: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.08, seed: int = 7) -> ALSModel:
     """Fit ALS on ``(uid, iid, rating)``."""
     checkpoint_root(rated.sparkSession)
     als = ALS(
