@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import host_domain, hour_bucket, month_bucket, ntz_text, parse_dmy_time, token_at, with_scheme
-from tessera.operators import first_per_group, top_per_group
+from tessera.operators import checkpointed, first_per_group, top_per_group
 from tessera.sources import read_json, read_table, split_valid, write_table
 from tessera.storage import work_dir
 
@@ -169,7 +169,9 @@ def sessions(
     row per user and active chunk) carry session boundaries across chunks.
     """
     e = events.select(F.col(user).alias("user_id"), F.col(ts).alias("t")).withColumn("s", _ntz_seconds("t"))
-    e = e.withColumn("chunk", F.floor(F.col("s") / chunk_seconds))
+    # The narrow event projection feeds several joins: store it once in the
+    # shared checkpoint folder instead of recomputing its input for each.
+    e = checkpointed(e.withColumn("chunk", F.floor(F.col("s") / chunk_seconds)))
     per_chunk = e.groupBy("user_id", "chunk").agg(F.min("s").alias("first_s"), F.max("s").alias("last_s"))
     by_chunk = Window.partitionBy("user_id").orderBy("chunk")
     per_chunk = per_chunk.withColumn("prev_last", F.lag("last_s").over(by_chunk)).select(
