@@ -235,12 +235,18 @@ def events_approx_top_terms(spark: SparkSession, tables: str, k: int = 5, tracke
         F.expr(f"approx_top_k(CASE WHEN user_id IS NOT NULL THEN term END, {k + 1}, {tracked})").alias("hit"),
         F.expr(f"approx_top_k(term, {k}, {tracked})").alias("seen"),
     )
-    hits = sk.select("month_bucket", F.inline("hit")).where(F.col("item").isNotNull()).select(
-        "month_bucket", F.col("item").alias("term"), F.col("count").cast("bigint").alias("est_frequency")
+    # Per month: sketch hits (NULL item dropped), then seen terms not among the
+    # hits padded with frequency 0 -- all on the month's single row.
+    hits = F.filter("hit", lambda x: x["item"].isNotNull())
+    hit_terms = F.transform(hits, lambda x: x["item"])
+    pad = F.transform(
+        F.filter("seen", lambda x: ~F.array_contains(hit_terms, x["item"])),
+        lambda x: F.struct(x["item"].alias("item"), F.lit(0).cast("bigint").alias("count")),
+    )
+    hits = F.transform(hits, lambda x: F.struct(x["item"].alias("item"), x["count"].cast("bigint").alias("count")))
+    both = sk.select("month_bucket", F.inline(F.concat(hits, pad))).select(
+        "month_bucket", F.col("item").alias("term"), F.col("count").alias("est_frequency")
     )
-    seen = sk.select("month_bucket", F.inline("seen")).select("month_bucket", F.col("item").alias("term"))
-    pad = seen.join(hits, ["month_bucket", "term"], "left_anti").withColumn("est_frequency", F.lit(0).cast("bigint"))
-    both = hits.unionByName(pad)
     ranked = top_per_group(both, ["month_bucket"], [F.col("est_frequency").desc(), F.col("term")], n=k, rank_col="rank")
     return ranked.select("month_bucket", F.col("rank").cast("int").alias("rank"), "term", "est_frequency")
 

@@ -103,8 +103,12 @@ def degree_extremes(spark: SparkSession, tables: str, names_text: str) -> DataFr
     """
     ext = extremes(vertex_degree(spark, tables), "vertex_id", "degree")
     names = read_csv(spark, names_text, NAMES_SCHEMA, sep=" ", quote='"', escape='"')
-    wanted = names.join(F.broadcast(ext.select("vertex_id")), "vertex_id", "left_semi")
-    return ext.join(F.broadcast(wanted), "vertex_id", "left").select("kind", "vertex_id", "name", "degree")
+    # The two winners are broadcast into the names scan; an id may in principle
+    # be listed twice, so keep its least name.
+    joined = names.join(F.broadcast(ext), "vertex_id", "right")
+    return joined.groupBy("kind", "vertex_id", "degree").agg(F.min("name").alias("name")).select(
+        "kind", "vertex_id", "name", "degree"
+    )
 
 
 def expand(
