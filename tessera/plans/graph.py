@@ -291,7 +291,7 @@ def degrees_of_separation(
     )
 
 
-# Reference SQL for the search from vertex 1: a recursive walk of up to 10
+# DuckDB SQL for the search from vertex 1: a recursive walk of up to 10
 # steps, keeping the least distance of each vertex.
 _SEARCH_SQL = (
     _EDGES_SQL.replace("WITH", "WITH RECURSIVE", 1)
