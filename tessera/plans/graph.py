@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import non_space_tokens
-from tessera.operators import count_by, extremes, salted_join
-from tessera.operators.joins import salt_counts
+from tessera.operators import count_by, extremes, hot_keys
 from tessera.sources import read_csv, read_lines, read_table
 from tessera.storage import is_committed, list_dirs, work_dir
 
 MAX_DEPTH = 10
+# A source with at least this many edges is a hub; its edges are kept apart.
+HUB_EDGES = 2000
 # A frontier of at most this many vertices is broadcast to the edge scan.
 BROADCAST_FRONTIER_ROWS = 2_000_000
 
@@ -111,29 +112,39 @@ def degree_extremes(spark: SparkSession, tables: str, names_text: str) -> DataFr
     )
 
 
-def expand(
-    frontier: DataFrame, edges: DataFrame, broadcast_frontier: bool = False, salts: DataFrame | None = None
-) -> DataFrame:
+def _reached(reached: DataFrame) -> DataFrame:
+    return reached.groupBy(F.col("dst").alias("vertex_id")).agg(
+        (F.min("distance") + 1).cast("int").alias("distance"), F.count(F.lit(1)).alias("hits")
+    )
+
+
+def expand(frontier: DataFrame, edges: DataFrame, broadcast_frontier: bool = False) -> DataFrame:
     """One breadth-first step from ``frontier (vertex_id, distance)`` over ``edges (src, dst)``.
 
     Returns ``(vertex_id, distance, hits)`` for every target of an edge leaving
     the frontier: one more than the least source distance, and the number of
     such edges.  With ``broadcast_frontier`` the frontier is shipped to the
-    edge scan and the edges are never shuffled.  Otherwise the join is
-    shuffled, and hub sources listed in ``salts`` have their edges split over
-    several tasks.
+    edge scan and the edges are never shuffled.
     """
     f = frontier.select(F.col("vertex_id").alias("src"), "distance")
-    e = edges.where(F.col("dst").isNotNull())
     if broadcast_frontier:
-        reached = e.join(F.broadcast(f), "src")
-    elif salts is not None:
-        reached = salted_join(e, f, "src", salts=salts)
-    else:
-        reached = e.join(f, "src")
-    return reached.groupBy(F.col("dst").alias("vertex_id")).agg(
-        (F.min("distance") + 1).cast("int").alias("distance"), F.count(F.lit(1)).alias("hits")
-    )
+        f = F.broadcast(f)
+    return _reached(edges.where(F.col("dst").isNotNull()).join(f, "src"))
+
+
+def expand_large(frontier: DataFrame, hub_ids: DataFrame, hub_edges: DataFrame, other_edges: DataFrame) -> DataFrame:
+    """One step from a frontier too large to broadcast.
+
+    Frontier vertices that are hubs (at most 10,000, as frontier vertices are
+    distinct) are broadcast to the hub-edge scan; the rest of the frontier is
+    shuffled to the buckets of the source-bucketed edge table, whose files
+    are read in place.
+    """
+    f = frontier.select(F.col("vertex_id").alias("src"), "distance")
+    hub_front = f.join(hub_ids, "src", "left_semi")
+    from_hubs = hub_edges.join(F.broadcast(hub_front), "src")
+    from_others = other_edges.join(f, "src")
+    return _reached(from_hubs.unionByName(from_others))
 
 
 def bfs_frontier_expand(spark: SparkSession, tables: str, frontier: Iterable[int] = range(1, 13)) -> DataFrame:
@@ -173,14 +184,39 @@ class Search:
             edges.where(F.col("dst").isNotNull()).select("src", "dst").write.parquet(edges_path)
         self.edges = spark.read.parquet(edges_path)
         self.rounds = self._finished_rounds()
-        self._salts: DataFrame | None = None
+        self._split: tuple[DataFrame, DataFrame, DataFrame] | None = None
 
-    def hub_salts(self) -> DataFrame:
-        """Salt counts of hub sources, computed once per search (at most 10,000 rows)."""
-        if self._salts is None:
-            rows = salt_counts(self.edges, "src").collect()
-            self._salts = F.broadcast(self.spark.createDataFrame(rows, "src BIGINT, _salts INT"))
-        return self._salts
+    def split_edges(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """``(hub_ids, hub_edges, other_edges)``, written once per search.
+
+        Hubs are the sources with at least ``HUB_EDGES`` edges (at most
+        10,000 of them, the largest).  Their edges are kept apart; all other
+        edges form a table bucketed by source, so joining a large frontier
+        shuffles only the frontier, and no bucket holds a hub's edge list.
+        """
+        if self._split is None:
+            hub_path = self._committed(f"{self.work}/hub_edges")
+            if hub_path is None:
+                hubs = hot_keys(self.edges, "src", HUB_EDGES).select("src")
+                hub_path = self._attempt(f"{self.work}/hub_edges")
+                self.edges.join(F.broadcast(hubs), "src", "left_semi").write.parquet(hub_path)
+            hub_edges = self.spark.read.schema("src BIGINT, dst BIGINT").parquet(hub_path)
+            hub_ids = F.broadcast(hub_edges.select("src").distinct())
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            folder = f"{self.work}/other_edges/buckets={buckets}"
+            table = f"search_edges_{uuid.uuid4().hex[:12]}"
+            other_path = self._committed(folder)
+            if other_path is None:
+                other_path = self._attempt(folder)
+                other = self.edges.join(hub_ids, "src", "left_anti")
+                other.write.bucketBy(buckets, "src").sortBy("src").option("path", other_path).saveAsTable(table)
+            else:
+                self.spark.sql(
+                    f"CREATE TABLE {table} (src BIGINT, dst BIGINT) USING parquet "
+                    f"CLUSTERED BY (src) SORTED BY (src) INTO {buckets} BUCKETS LOCATION '{other_path}'"
+                )
+            self._split = (hub_ids, hub_edges, self.spark.table(table))
+        return self._split
 
     def _attempt(self, folder: str) -> str:
         return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
@@ -235,8 +271,10 @@ class Search:
         last = max(self.rounds)
         while size > 0 and last < max_depth and not found:
             frontier = self.round(last)
-            small = size <= BROADCAST_FRONTIER_ROWS
-            step = expand(frontier, self.edges, broadcast_frontier=small, salts=None if small else self.hub_salts())
+            if size <= BROADCAST_FRONTIER_ROWS:
+                step = expand(frontier, self.edges, broadcast_frontier=True)
+            else:
+                step = expand_large(frontier, *self.split_edges())
             fresh = step.join(self.visited().select("vertex_id"), "vertex_id", "left_anti")
             last += 1
             size, found = self._write_round(last, fresh, target)
