@@ -74,7 +74,11 @@ def salted_join(
     ``salt_counts``) to reuse one list across several joins.  Put the larger
     side first.
     """
-    hot = salts if salts is not None else salt_counts(split, key, hot_rows, max_salt)
+    if salts is None:
+        # The list is bounded by MAX_HOT_KEYS rows: gather it once, ship it to both sides.
+        schema = f"{key} {split.schema[key].dataType.simpleString()}, _salts INT"
+        salts = split.sparkSession.createDataFrame(salt_counts(split, key, hot_rows, max_salt).collect(), schema)
+    hot = salts
     split_cols = [c for c in split.columns if c != key]
     s = split.join(F.broadcast(hot), key, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*split_cols), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
