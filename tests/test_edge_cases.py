@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import ascii_tokens, cosine, hour_bucket, parse_dmy_time, reformat_time, to_fahrenheit
 from tessera.operators import co_rated_pairs, extremes, mean_by, pair_moments, salted_join
-from tessera.plans import access_log, clickstream, graph, ratings, similarity, spend, text, weather
+from tessera.plans import access_log, clickstream, graph, ratings, similarity, spend, text
 from tessera.sources import parse_lines, read_lookup, split_valid, write_lines
 
 RATINGS = "user_id BIGINT, movie_id BIGINT, rating INT, rated_at BIGINT"
