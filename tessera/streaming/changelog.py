@@ -24,45 +24,72 @@ BATCH_COL = "_batch"
 
 
 class ChangelogTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    """Changelog of updated rows, compacted into a snapshot every ``compact_every`` batches.
+
+    Reading the current rows takes the latest committed snapshot and the
+    batches after it, so reads stay proportional to the live keys plus recent
+    updates however long the stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
-
-    def _committed(self, batch_id: int) -> str | None:
-        folder = self._batch_folder(batch_id)
+    def _committed(self, folder: str) -> str | None:
         for d in list_dirs(self.spark, folder):
             if d.startswith("attempt=") and is_committed(self.spark, f"{folder}/{d}"):
                 return f"{folder}/{d}"
         return None
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: store the batch's updated rows once."""
-        if self._committed(batch_id) is not None:
-            return
-        attempt = f"{self._batch_folder(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.parquet(attempt)
+    def _attempt(self, folder: str) -> str:
+        return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
 
-    def committed_paths(self) -> list[str]:
-        paths = []
+    def _numbered(self, prefix: str) -> dict[int, str]:
+        """Number to committed folder for ``<prefix>=<n>`` entries."""
+        found = {}
         for d in list_dirs(self.spark, self.path):
-            if d.startswith("batch="):
-                p = self._committed(int(d[6:]))
+            if d.startswith(prefix + "="):
+                p = self._committed(f"{self.path}/{d}")
                 if p:
-                    paths.append(p)
-        return paths
+                    found[int(d.split("=", 1)[1])] = p
+        return found
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` callback: store the batch's updated rows once; compact now and then."""
+        folder = f"{self.path}/batch={batch_id}"
+        if self._committed(folder) is None:
+            batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.parquet(self._attempt(folder))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int) -> None:
+        """Write the current rows as of batch ``upto`` as a snapshot (once)."""
+        folder = f"{self.path}/snapshot={upto}"
+        if self._committed(folder) is not None:
+            return
+        rows = self._rows(upto)
+        if rows is not None:
+            latest = first_per_group(rows, self.keys, [-F.col(BATCH_COL)], [c for c in rows.columns if c not in self.keys])
+            latest.write.parquet(self._attempt(folder))
+
+    def _rows(self, upto: int | None = None) -> DataFrame | None:
+        snapshots = {n: p for n, p in self._numbered("snapshot").items() if upto is None or n <= upto}
+        base = max(snapshots) if snapshots else -1
+        batches = [p for n, p in sorted(self._numbered("batch").items()) if n > base and (upto is None or n <= upto)]
+        paths = ([snapshots[base]] if snapshots else []) + batches
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
 
     def current(self, ddl: str) -> DataFrame:
         """The latest row of every key, with the columns of the DDL schema ``ddl``."""
-        paths = self.committed_paths()
         schema = self.spark.createDataFrame([], ddl).schema
         cols = [f.name for f in schema.fields]
-        if not paths:
+        rows = self._rows()
+        if rows is None:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(*paths)
         values = [c for c in cols if c not in self.keys]
         latest = first_per_group(rows, self.keys, [-F.col(BATCH_COL)], values)
         return latest.select(*cols)

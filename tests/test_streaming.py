@@ -83,3 +83,22 @@ def test_field_stream_writes_each_line_once(spark, tmp_path):
     rows = log_stream.access_log_stream_fields(spark, str(inbox), sink=sink, checkpoint=ckpt).collect()
     assert len(rows) == 4
     assert sorted(r.host for r in rows) == ["", "h", "same", "same"]
+
+
+def test_changelog_compaction_keeps_latest_rows(spark, tmp_path):
+    from tessera.streaming.changelog import ChangelogTable
+
+    table = ChangelogTable(spark, str(tmp_path / "log"), ["k"], compact_every=2)
+    updates = [
+        [("a", 1), (None, 1)],
+        [("a", 2), ("b", 1)],
+        [("c", 5)],
+        [("b", 4), (None, 3)],
+        [("d", 1)],
+    ]
+    for batch_id, rows in enumerate(updates):
+        table.write_batch(spark.createDataFrame(rows, "k STRING, n BIGINT"), batch_id)
+    table.write_batch(spark.createDataFrame(updates[3], "k STRING, n BIGINT"), 3)  # a replayed batch
+    got = {r.k: r.n for r in table.current("k STRING, n BIGINT").collect()}
+    assert got == {"a": 2, "b": 4, "c": 5, "d": 1, None: 3}
+    assert sorted(os.listdir(str(tmp_path / "log"))).count("snapshot=4") == 1
