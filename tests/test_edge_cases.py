@@ -1,6 +1,7 @@
 """Hand-sized inputs that pin each semantic decision of the jobs."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,3 +274,16 @@ def test_search_with_hub_split_and_bucketed_edges(spark, tables, monkeypatch):
     assert expected[1] == 0 and expected[150] == 1 and expected[1150] == 2 and expected[5] == 1
     (row,) = graph.degrees_of_separation(spark, folder, 1, 1150).collect()
     assert (row.distance, row.hits) == (2, 1)
+
+
+def test_monthly_merge_with_snapshots(spark, tmp_path):
+    from tessera.functions import epoch_utc_month
+
+    rows = [(u, m, (u + m) % 5 + 1, 1704067200 + 2_700_000 * k) for k in range(6) for u in range(3) for m in range(k, k + 3)]
+    df = spark.createDataFrame(rows, RATINGS)
+    batches = str(tmp_path / "batches")
+    df.withColumn("month", epoch_utc_month("rated_at")).write.partitionBy("month").parquet(batches)
+    target = str(tmp_path / "target")
+    final = ratings.ratings_monthly_upsert(spark, batches, target, compact_every=2)
+    assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in ratings.latest_per_pair(df).collect())
+    assert len(os.listdir(str(tmp_path / "target" / "snapshots"))) == 3
