@@ -248,7 +248,8 @@ def events_approx_top_terms(spark: SparkSession, tables: str, k: int = 5, tracke
         "month_bucket", F.col("item").alias("term"), F.col("count").alias("est_frequency")
     )
     ranked = top_per_group(both, ["month_bucket"], [F.col("est_frequency").desc(), F.col("term")], n=k, rank_col="rank")
-    return ranked.select("month_bucket", F.col("rank").cast("int").alias("rank"), "term", "est_frequency")
+    out = ranked.select("month_bucket", F.col("rank").cast("int").alias("rank"), "term", "est_frequency")
+    return out.orderBy("month_bucket", "rank")
 
 
 # DuckDB normalization of web_events, for checking.

@@ -107,9 +107,8 @@ def degree_extremes(spark: SparkSession, tables: str, names_text: str) -> DataFr
     # The two winners are broadcast into the names scan; an id may in principle
     # be listed twice, so keep its least name.
     joined = names.join(F.broadcast(ext), "vertex_id", "right")
-    return joined.groupBy("kind", "vertex_id", "degree").agg(F.min("name").alias("name")).select(
-        "kind", "vertex_id", "name", "degree"
-    )
+    named = joined.groupBy("kind", "vertex_id", "degree").agg(F.min("name").alias("name"))
+    return named.select("kind", "vertex_id", "name", "degree").orderBy(F.col("kind").desc())
 
 
 def _reached(reached: DataFrame) -> DataFrame:
