@@ -75,3 +75,9 @@ def text_column(texts: list[bytes]) -> pa.Array:
 def ascii_lower(c: Column) -> Column:
     """``c`` with A-Z lower-cased and every other character as it is."""
     return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def plain_words(text: Column) -> Column:
+    """The lower-cased words of ``text`` without ASCII punctuation; none for NULL."""
+    spaced = F.regexp_replace(F.coalesce(ascii_lower(text), F.lit("")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    return F.array_remove(F.split(spaced, " "), "")

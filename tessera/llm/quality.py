@@ -110,15 +110,15 @@ def limits(measures: DataFrame) -> DataFrame:
     sound = measures.where("NOT base_failed")
     own = write_table(_sketches(sound, ["lang", "source"], False), work_dir(measures.sparkSession, "quality-sketches"))
     wide = _sketches(own, ["lang"], True)
-    parts = [(own, "own"), (wide, "wide"), (_sketches(own, [], True), "all")]
-    own, wide, whole = (df.select(*[F.col(c).alias(f"{c}_{tag}") for c in df.columns]) for df, tag in parts)
-    found = own.join(wide, F.col("lang_own").eqNullSafe(F.col("lang_wide")), "left").join(F.broadcast(whole))
+    whole = _sketches(own, [], True).first()
+    own, wide = (df.select(*[F.col(c).alias(f"{c}_{tag}") for c in df.columns]) for df, tag in ((own, "own"), (wide, "wide")))
+    found = own.join(wide, F.col("lang_own").eqNullSafe(F.col("lang_wide")), "left")
 
     def quantile(measure: str, q: float):
         sketch = F.when(F.col("n_own") >= MIN_GROUP, F.col(f"{measure}_own")).when(
             F.col("n_wide") >= MIN_GROUP, F.col(f"{measure}_wide")
         )
-        return F.kll_sketch_get_quantile_double(F.coalesce(sketch, F.col(f"{measure}_all")), F.lit(q))
+        return F.kll_sketch_get_quantile_double(F.coalesce(sketch, F.lit(whole[measure])), F.lit(q))
 
     fences = []
     for measure, least in MEASURES.items():
