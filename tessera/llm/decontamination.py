@@ -91,7 +91,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
         "doc_id", "start", "size", F.slice("words", F.col("start") + 1, F.col("size")).alias("window")
     )
     windows = windows.select("doc_id", "start", "size", shingle_hashes("window").getField("h").alias("hashes"))
-    windows = windows.select("*", F.expr(FINGERPRINT).alias("fingerprint"))
+    # Stored, so that later conditions read the hashes instead of computing them again per pair.
+    windows = write_table(windows.select("*", F.expr(FINGERPRINT).alias("fingerprint")), work_dir(spark, "benchmark-prints"))
 
     probes = windows.select("*", F.explode(F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b, {_block('b')} AS v))")).alias("k"))
     index = items.select(
@@ -102,7 +103,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     probes = probes.select("doc_id", "start", "size", "hashes", "fingerprint", F.col("k.b").alias("b"), F.col("k.v").alias("v"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     near = probes.join(index, ["size", "b", "v"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS)
-    near = near.dropDuplicates(["doc_id", "start", "size", "item_id"])
+    near = write_table(near.dropDuplicates(["doc_id", "start", "size", "item_id"]), work_dir(spark, "benchmark-pairs"))
 
     counted = near.select("*", F.expr(COUNTED.format("hashes")).alias("x"), F.expr(COUNTED.format("item_hashes")).alias("y"))
     similarity = F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y"))
