@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ FLUSH_BYTES = 12 << 20
 BUCKET_BYTES = 12 << 20
 
 RUNS = pa.schema([
-    ("key", pa.uint64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("windows", pa.int64()), ("run", pa.large_binary())
+    ("key", pa.uint32()), ("doc_id", pa.int64()), ("first", pa.int64()), ("windows", pa.int64()), ("run", pa.large_binary())
 ])
+COMPACT = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
 SPANS = "doc_id BIGINT, start BIGINT, stop BIGINT"
 SPAN_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
 
@@ -71,18 +73,19 @@ def runs_of(data: bytes, starts: np.ndarray, ends: np.ndarray, window: int, anch
     """``(key, first, after)``: each run of windows with one minimiser, as window numbers ``first`` to ``after``."""
     if len(starts) < window:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none
+        return none.astype(np.uint32), none, none
     hashed = RangeHash(np.frombuffer(data, np.uint8))(starts[: len(starts) - anchor + 1], ends[anchor - 1 :])
     least = least_of(hashed, window - anchor + 1)
     # A run ends where the least hash changes or its first place leaves the window (it may have a second place).
     cut = np.flatnonzero((least[1:] != least[:-1]) | (hashed[: len(least) - 1] == least[:-1])) + 1
     first = np.concatenate(([0], cut))
-    return least[first], first, np.concatenate((cut, [len(least)]))
+    # Half a hash is enough to meet: runs that share it by chance are told apart when compared.
+    return (least[first] * MIX >> np.uint64(32)).astype(np.uint32), first, np.concatenate((cut, [len(least)]))
 
 
 def pack(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=COMPACT) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -94,7 +97,7 @@ def unpack(payloads: pa.ChunkedArray) -> pa.Table:
 
 def by_bucket(table: pa.Table, buckets: int) -> Iterator[tuple[int, pa.Table]]:
     """The runs of each bucket, chosen by the minimiser."""
-    key = table["key"].to_numpy() * MIX
+    key = table["key"].to_numpy().astype(np.uint64) * MIX
     bucket = ((key >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     table = table.take(pa.array(order))
@@ -181,11 +184,25 @@ def spans_table(doc_id: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.T
 
 
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """``rows`` of ``boxed`` documents with their spans as packed pairs, NULL for none."""
+    """``rows`` of ``boxed`` documents with their spans, NULL for none, and their text compressed for the way."""
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=6).compress
+        for batch in batches:
+            texts = pa.array([compress(t) for t in texts_of(batch)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, batch.column("others")], ["doc_id", "text", "others"])
+
+    others = rows.schema["others"].dataType.simpleString()
+    rows = rows.mapInArrow(shrink, f"doc_id BIGINT, text BINARY, others {others}")
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     return rows.join(lists, "doc_id", "left")
 
 
+def original_texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts of rows from ``with_spans``."""
+    return map(zstandard.ZstdDecompressor().decompress, texts_of(batch))
+
+
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Sorted spans with overlapping and touching ones made one."""
     out: list[tuple[int, int]] = []

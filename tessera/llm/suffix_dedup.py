@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm import anchored
 from tessera.llm.anchored import runs_of, shared_keys, spans_table
-from tessera.llm.documents import BLOCK_BYTES, boxed, parts_for, text_bytes, texts_of
+from tessera.llm.documents import BLOCK_BYTES, boxed, parts_for, text_bytes
 from tessera.sources import read_table
 
 WINDOW_BYTES = 50
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 12
 DIGIT = 8
 # Bytes that the runs of a text have, as a multiple of the text.
-OVERLAP = 4.0
+OVERLAP = 3.6
 
 
 def byte_runs(doc_id: int, text: bytes, window: int, anchor: int) -> Iterator[tuple]:
@@ -118,7 +118,7 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES, anchor:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, found in zip(texts_of(batch), batch.column("spans")):
+            for text, found in zip(anchored.original_texts(batch), batch.column("spans")):
                 spans, left, at = anchored.merged(found.as_py()), [], 0
                 for start, stop in spans:
                     left.append(text[at:start])
