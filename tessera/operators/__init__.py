@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame building blocks shared by the analyses."""
 
-from tessera.operators.distribution import cached, checkpointed, hot_keys, spread
-from tessera.operators.joins import co_rated_pairs, least_title, lookup, pair_moments, salted_join, with_titles
+from tessera.operators.distribution import cached, checkpointed, spread
+from tessera.operators.joins import co_rated_pairs, least_title, pair_moments, rating_moments, salted_join, with_titles
 from tessera.operators.ranking import extremes, first_per_group, preview, sort_by, top_k, top_per_group
 from tessera.operators.relational import (
     activity,
@@ -31,16 +31,15 @@ __all__ = [
     "extremes",
     "first_per_group",
     "histogram",
-    "hot_keys",
     "kind_range",
     "least_title",
-    "lookup",
     "map_values",
     "mean_by",
     "min_by_key",
     "pair_moments",
     "preview",
     "project",
+    "rating_moments",
     "run_sql",
     "salted_join",
     "sort_by",

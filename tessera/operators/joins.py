@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.distribution import MAX_HOT_KEYS, hot_keys
-
 
 def least_title(titles: DataFrame, key: str = "movie_id", title: str = "title") -> DataFrame:
     """One title per id: the least in code-point order, exactly as stored."""
@@ -39,51 +37,28 @@ def with_titles(
     return df.join(least_title(cat, key, title), key, "left")
 
 
-def lookup(titles: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
-    """Catalog rows whose ``key`` is in the small key set ``keys`` (one join, not one job per id)."""
-    return titles.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
-
-
-def salt_counts(split: DataFrame, key: str, hot_rows: int = 2000, max_salt: int = 512) -> DataFrame:
-    """``(key, _salts)`` for keys with at least ``hot_rows`` rows: ``ceil(rows / hot_rows)``, at most ``max_salt``.
+def salt_counts(split: DataFrame, key: str, hot_rows: int = 2000) -> DataFrame:
+    """``(key, _salts)`` for every key with over ``hot_rows`` rows: one salt per ``hot_rows`` of them."""
+    counts = split.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+    return counts.select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
 
-    At most ``MAX_HOT_KEYS`` rows, so it can be broadcast.
-    """
-    return hot_keys(split, key, hot_rows, MAX_HOT_KEYS).select(
-        key, F.least(F.lit(max_salt), F.ceil(F.col("rows") / F.lit(hot_rows))).cast("int").alias("_salts")
-    )
 
-
-def salted_join(
-    split: DataFrame,
-    copy: DataFrame,
-    key: str,
-    *,
-    hot_rows: int = 2000,
-    max_salt: int = 512,
-    salts: DataFrame | None = None,
-) -> DataFrame:
+def salted_join(split: DataFrame, copy: DataFrame, key: str, *, hot_rows: int = 2000) -> DataFrame:
     """Inner equi-join on ``key`` that spreads hot keys over several tasks.
 
-    Keys with at least ``hot_rows`` rows on the ``split`` side get ``s =
-    ceil(rows / hot_rows)`` salt buckets (at most ``max_salt``): each of their
-    ``split`` rows goes to one bucket, chosen by a hash of the row, and their
-    ``copy`` rows are copied into every bucket.  Each ``split`` row therefore
-    still meets each ``copy`` row exactly once.  Other keys join as usual.
-    The hot-key list is bounded and broadcast; pass ``salts`` (from
-    ``salt_counts``) to reuse one list across several joins.  Put the larger
-    side first.
+    Keys with over ``hot_rows`` rows on the ``split`` side get ``s = ceil(rows
+    / hot_rows)`` buckets: each of their ``split`` rows goes to one of them,
+    chosen by a hash of the row, and their ``copy`` rows are copied into every
+    one.  Each ``split`` row therefore still meets each ``copy`` row exactly
+    once.  Other keys join as usual.  The hot keys are a table of any length,
+    joined on the key; adaptive execution picks the join and splits skewed
+    partitions.  Put the larger side first.
     """
-    if salts is None:
-        # The list is bounded by MAX_HOT_KEYS rows: gather it once, ship it to both sides.
-        schema = f"{key} {split.schema[key].dataType.simpleString()}, _salts INT"
-        salts = split.sparkSession.createDataFrame(salt_counts(split, key, hot_rows, max_salt).collect(), schema)
-    hot = salts
     split_cols = [c for c in split.columns if c != key]
-    s = split.join(F.broadcast(hot), key, "left").withColumn(
+    s = split.join(salt_counts(split, key, hot_rows), key, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*split_cols), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
     )
-    c = copy.join(F.broadcast(hot), key, "left").withColumn(
+    c = copy.join(salt_counts(split, key, hot_rows), key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
     )
     return s.drop("_salts").join(c.drop("_salts"), [key, "_salt"]).drop("_salt")
@@ -96,7 +71,6 @@ def co_rated_pairs(
     rating: str = "rating",
     *,
     hot_rows: int = 2000,
-    max_salt: int = 512,
 ) -> DataFrame:
     """Every pair of one user's ratings of two different items, smaller item first.
 
@@ -111,7 +85,7 @@ def co_rated_pairs(
     r = ratings.where(F.col(rating).isNotNull())
     left = r.select(F.col(user).alias("user_id"), F.col(item).alias("item1"), F.col(rating).alias("rating1"))
     right = r.select(F.col(user).alias("user_id"), F.col(item).alias("item2"), F.col(rating).alias("rating2"))
-    joined = salted_join(left, right, "user_id", hot_rows=hot_rows, max_salt=max_salt)
+    joined = salted_join(left, right, "user_id", hot_rows=hot_rows)
     return joined.where(F.col("item1") < F.col("item2")).select("user_id", "item1", "item2", "rating1", "rating2")
 
 
@@ -129,3 +103,25 @@ def pair_moments(pairs: DataFrame) -> DataFrame:
         F.sum(x * y).alias("sum_xy"),
         F.count(F.lit(1)).alias("num_pairs"),
     )
+
+
+def rating_moments(
+    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", *, hot_rows: int = 2000
+) -> DataFrame:
+    """The result of ``pair_moments(co_rated_pairs(ratings))`` without pairing repeated rows.
+
+    Each user's rows of an item are first reduced to their number, sum and
+    sum of squares; the sums over all row combinations follow from these.
+    """
+    x = F.col(rating).cast("bigint")
+    per_item = ratings.where(F.col(rating).isNotNull()).groupBy(F.col(user).alias("user_id"), F.col(item).alias("item")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"), F.sum(x * x).alias("q")
+    )
+    left, right = (per_item.select("user_id", *[F.col(c).alias(f"{c}{i}") for c in ("item", "n", "s", "q")]) for i in (1, 2))
+    pairs = salted_join(left, right, "user_id", hot_rows=hot_rows).where(F.col("item1") < F.col("item2"))
+    return pairs.groupBy("item1", "item2").agg(
+        F.sum(F.col("q1") * F.col("n2")).alias("sum_xx"),
+        F.sum(F.col("q2") * F.col("n1")).alias("sum_yy"),
+        F.sum(F.col("s1") * F.col("s2")).alias("sum_xy"),
+        F.sum(F.col("n1") * F.col("n2")).alias("num_pairs"),
+    )

@@ -65,10 +65,10 @@ def events_normalize(spark: SparkSession, events_json: str) -> DataFrame:
     return spark.table(NORMALIZED_VIEW)
 
 
-def hourly_activity(events: DataFrame) -> DataFrame:
+def hourly_activity(events: DataFrame, clock: int = 24) -> DataFrame:
     """Rows and distinct users per (hour bucket, domain, section) of normalized events with time."""
     keyed = events.select(
-        hour_bucket("event_time").alias("time_bucket"), host_domain("host").alias("domain"), "section", "user_id"
+        hour_bucket("event_time", clock).alias("time_bucket"), host_domain("host").alias("domain"), "section", "user_id"
     )
     return keyed.groupBy("time_bucket", "domain", "section").agg(
         F.count(F.lit(1)).alias("event_counts"), F.count_distinct("user_id").alias("user_counts")
@@ -80,6 +80,11 @@ def events_hourly_activity(spark: SparkSession, tables: str) -> DataFrame:
     return hourly_activity(normalize(_events(spark, tables), keep_time=True))
 
 
+def events_hourly_activity_12h(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly activity with hours on a 12-hour clock without AM or PM, so both halves of a day meet."""
+    return hourly_activity(normalize(_events(spark, tables), keep_time=True), clock=12)
+
+
 def searches(events: DataFrame) -> DataFrame:
     """Search rows: a cleaned URL containing ``/find/`` and a readable time, with ``month_bucket``."""
     return events.where(F.col("cleaned_url").contains(SEARCH_MARKER) & F.col("event_time").isNotNull()).withColumn(
@@ -221,34 +226,15 @@ def events_approx_hourly_users(spark: SparkSession, tables: str, lg_k: int = 14)
     )
 
 
-def events_approx_top_terms(spark: SparkSession, tables: str, k: int = 5, tracked: int = 10_000) -> DataFrame:
-    """Approximately the ``k`` most searched terms per month, from mergeable frequent-item sketches.
+def events_approx_top_terms(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """The ``k`` most searched terms per month, or all if there are fewer.
 
-    One sketch per month counts terms of searches by identified users; each
-    partition builds partial sketches, so only sketches are shuffled.  A
-    second sketch over all search terms supplies zero-frequency terms when a
-    month has fewer than ``k`` searched terms.  With ``tracked`` items per
-    sketch the count error stays far below 1% of the month's searches.
+    Counts per month and term are combined on the map side and ranked, so a
+    month of equally rare terms still has its rows and every count is exact.
     """
-    s = searches(normalize(_events(spark, tables), keep_time=True)).where(F.col("term").isNotNull())
-    sk = s.groupBy("month_bucket").agg(
-        F.expr(f"approx_top_k(CASE WHEN user_id IS NOT NULL THEN term END, {k + 1}, {tracked})").alias("hit"),
-        F.expr(f"approx_top_k(term, {k}, {tracked})").alias("seen"),
-    )
-    # Per month: sketch hits (NULL item dropped), then seen terms not among the
-    # hits padded with frequency 0 -- all on the month's single row.
-    hits = F.filter("hit", lambda x: x["item"].isNotNull())
-    hit_terms = F.transform(hits, lambda x: x["item"])
-    pad = F.transform(
-        F.filter("seen", lambda x: ~F.array_contains(hit_terms, x["item"])),
-        lambda x: F.struct(x["item"].alias("item"), F.lit(0).cast("bigint").alias("count")),
-    )
-    hits = F.transform(hits, lambda x: F.struct(x["item"].alias("item"), x["count"].cast("bigint").alias("count")))
-    both = sk.select("month_bucket", F.inline(F.concat(hits, pad))).select(
-        "month_bucket", F.col("item").alias("term"), F.col("count").alias("est_frequency")
-    )
-    ranked = top_per_group(both, ["month_bucket"], [F.col("est_frequency").desc(), F.col("term")], n=k, rank_col="rank")
-    out = ranked.select("month_bucket", F.col("rank").cast("int").alias("rank"), "term", "est_frequency")
+    counts = events_search_term_counts(spark, tables).where(F.col("term").isNotNull())
+    ranked = top_per_group(counts, ["month_bucket"], [F.col("search_frequency").desc(), F.col("term")], n=k, rank_col="rank")
+    out = ranked.select("month_bucket", F.col("rank").cast("int").alias("rank"), "term", F.col("search_frequency").alias("est_frequency"))
     return out.orderBy("month_bucket", "rank")
 
 

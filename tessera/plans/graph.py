@@ -18,15 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import non_space_tokens
-from tessera.operators import count_by, extremes, hot_keys
+from tessera.operators import count_by, extremes
 from tessera.sources import read_csv, read_lines, read_table
 from tessera.storage import is_committed, list_dirs, work_dir
 
 MAX_DEPTH = 10
-# A source with at least this many edges is a hub; its edges are kept apart.
-HUB_EDGES = 2000
-# A frontier of at most this many vertices is broadcast to the edge scan.
-BROADCAST_FRONTIER_ROWS = 2_000_000
 
 
 def edges_from_lines(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -117,39 +113,22 @@ def _reached(reached: DataFrame) -> DataFrame:
     )
 
 
-def expand(frontier: DataFrame, edges: DataFrame, broadcast_frontier: bool = False) -> DataFrame:
+def expand(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """One breadth-first step from ``frontier (vertex_id, distance)`` over ``edges (src, dst)``.
 
     Returns ``(vertex_id, distance, hits)`` for every target of an edge leaving
     the frontier: one more than the least source distance, and the number of
-    such edges.  With ``broadcast_frontier`` the frontier is shipped to the
-    edge scan and the edges are never shuffled.
+    such edges.  The frontier has one row per vertex, so adaptive execution
+    can broadcast it when it is small and split a hub's edges when it is not.
     """
     f = frontier.select(F.col("vertex_id").alias("src"), "distance")
-    if broadcast_frontier:
-        f = F.broadcast(f)
     return _reached(edges.where(F.col("dst").isNotNull()).join(f, "src"))
 
 
-def expand_large(frontier: DataFrame, hub_ids: DataFrame, hub_edges: DataFrame, other_edges: DataFrame) -> DataFrame:
-    """One step from a frontier too large to broadcast.
-
-    Frontier vertices that are hubs (at most 10,000, as frontier vertices are
-    distinct) are broadcast to the hub-edge scan; the rest of the frontier is
-    shuffled to the buckets of the source-bucketed edge table, whose files
-    are read in place.
-    """
-    f = frontier.select(F.col("vertex_id").alias("src"), "distance")
-    hub_front = f.join(hub_ids, "src", "left_semi")
-    from_hubs = hub_edges.join(F.broadcast(hub_front), "src")
-    from_others = other_edges.join(f, "src")
-    return _reached(from_hubs.unionByName(from_others))
-
-
 def bfs_frontier_expand(spark: SparkSession, tables: str, frontier: Iterable[int] = range(1, 13)) -> DataFrame:
     """One step from the given vertices, all at distance 0."""
     start = spark.createDataFrame([(int(v), 0) for v in frontier], "vertex_id BIGINT, distance INT")
-    return expand(start, _edges(spark, tables), broadcast_frontier=True)
+    return expand(start, _edges(spark, tables))
 
 
 BFS_FRONTIER_EXPAND_SQL = _EDGES_SQL + """
@@ -165,8 +144,9 @@ ROUND_SCHEMA = "vertex_id BIGINT, distance INT, hits BIGINT"
 class Search:
     """A breadth-first search whose rounds are tables under ``work``.
 
-    ``work/edges`` holds the edge table and ``work/rounds/round=r`` the
-    vertices first reached in round ``r`` (round 0 is the source).  Every
+    ``work/edges`` holds the edge table and ``work/source=s/round=r`` the
+    vertices first reached from ``s`` in round ``r`` (round 0 is the source),
+    so searches from several sources can share a folder.  Every
     write goes to a new attempt folder and counts once Spark has committed it,
     so an interrupted write is simply ignored and nothing is ever overwritten.
     Each round is one Spark job: its size and whether it reached the target
@@ -183,39 +163,6 @@ class Search:
             edges.where(F.col("dst").isNotNull()).select("src", "dst").write.parquet(edges_path)
         self.edges = spark.read.parquet(edges_path)
         self.rounds = self._finished_rounds()
-        self._split: tuple[DataFrame, DataFrame, DataFrame] | None = None
-
-    def split_edges(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """``(hub_ids, hub_edges, other_edges)``, written once per search.
-
-        Hubs are the sources with at least ``HUB_EDGES`` edges (at most
-        10,000 of them, the largest).  Their edges are kept apart; all other
-        edges form a table bucketed by source, so joining a large frontier
-        shuffles only the frontier, and no bucket holds a hub's edge list.
-        """
-        if self._split is None:
-            hub_path = self._committed(f"{self.work}/hub_edges")
-            if hub_path is None:
-                hubs = hot_keys(self.edges, "src", HUB_EDGES).select("src")
-                hub_path = self._attempt(f"{self.work}/hub_edges")
-                self.edges.join(F.broadcast(hubs), "src", "left_semi").write.parquet(hub_path)
-            hub_edges = self.spark.read.schema("src BIGINT, dst BIGINT").parquet(hub_path)
-            hub_ids = F.broadcast(hub_edges.select("src").distinct())
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            folder = f"{self.work}/other_edges/buckets={buckets}"
-            table = f"search_edges_{uuid.uuid4().hex[:12]}"
-            other_path = self._committed(folder)
-            if other_path is None:
-                other_path = self._attempt(folder)
-                other = self.edges.join(hub_ids, "src", "left_anti")
-                other.write.bucketBy(buckets, "src").sortBy("src").option("path", other_path).saveAsTable(table)
-            else:
-                self.spark.sql(
-                    f"CREATE TABLE {table} (src BIGINT, dst BIGINT) USING parquet "
-                    f"CLUSTERED BY (src) SORTED BY (src) INTO {buckets} BUCKETS LOCATION '{other_path}'"
-                )
-            self._split = (hub_ids, hub_edges, self.spark.table(table))
-        return self._split
 
     def _attempt(self, folder: str) -> str:
         return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
@@ -228,9 +175,9 @@ class Search:
 
     def _finished_rounds(self) -> dict[int, str]:
         done = {}
-        for d in list_dirs(self.spark, f"{self.work}/rounds"):
+        for d in list_dirs(self.spark, f"{self.work}/source={self.source}"):
             if d.startswith("round="):
-                path = self._committed(f"{self.work}/rounds/{d}")
+                path = self._committed(f"{self.work}/source={self.source}/{d}")
                 if path:
                     done[int(d[6:])] = path
         return done
@@ -250,7 +197,7 @@ class Search:
         obs = Observation(f"round_{r}_{uuid.uuid4().hex[:8]}")
         hit = F.lit(0) if target is None else F.when(F.col("vertex_id") == target, 1).otherwise(0)
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.max(hit), F.lit(0)).alias("hit"))
-        path = self._attempt(f"{self.work}/rounds/round={r}")
+        path = self._attempt(f"{self.work}/source={self.source}/round={r}")
         observed.write.parquet(path)
         self.rounds[r] = path
         stats = obs.get
@@ -270,14 +217,10 @@ class Search:
         last = max(self.rounds)
         while size > 0 and last < max_depth and not found:
             frontier = self.round(last)
-            if size <= BROADCAST_FRONTIER_ROWS:
-                step = expand(frontier, self.edges, broadcast_frontier=True)
-            else:
-                step = expand_large(frontier, *self.split_edges())
-            fresh = step.join(self.visited().select("vertex_id"), "vertex_id", "left_anti")
+            fresh = expand(frontier, self.edges).join(self.visited().select("vertex_id"), "vertex_id", "left_anti")
             last += 1
             size, found = self._write_round(last, fresh, target)
-        return self.visited().select("vertex_id", "distance")
+        return self.visited().where(F.col("distance") <= max_depth).select("vertex_id", "distance")
 
 
 def bfs_distances(

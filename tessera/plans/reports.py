@@ -8,26 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import label, month_bucket
-from tessera.operators import cached, count_by, map_values, preview, run_sql, sort_by, spread, with_group_count
-from tessera.operators.udf import MAX_MAPPING_ENTRIES
+from tessera.operators import cached, count_by, preview, run_sql, sort_by, spread, with_group_count
 from tessera.plans.clickstream import EVENTS_HOURLY_ACTIVITY_SQL, EVENTS_TOP_SEARCH_MONTHLY_SQL, NORMALIZED_SQL, hourly_activity, normalize, searches
-from tessera.plans.similarity import MIN_PAIRS, MIN_SCORE, SIMILARITY_SCORES_SQL, most_rated_movie, similarity_scores
+from tessera.plans.similarity import MIN_PAIRS, MIN_SCORE, SIMILARITY_SCORES_SQL, most_rated_movie, scores_with
 from tessera.plans.spend import top_spenders
 from tessera.sources import read_table
 
 
 def customer_nations(spark: SparkSession, tables: str) -> DataFrame:
-    """Every customer with the name of its nation, looked up in a broadcast dictionary.
-
-    The nation table is a small code list; it is read into a dictionary only
-    after its size is checked, and the lookup runs in Arrow batches.
-    """
-    nation = read_table(spark, tables, "nation").select("n_nationkey", "n_name")
-    if nation.limit(MAX_MAPPING_ENTRIES + 1).count() > MAX_MAPPING_ENTRIES:
-        raise ValueError("nation list too large for a dictionary lookup")
-    mapping = {r.n_nationkey: r.n_name for r in nation.collect()}
+    """Every customer with the name of its nation, NULL for an unknown one."""
+    nation = read_table(spark, tables, "nation").select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("nation"))
     customers = read_table(spark, tables, "customer").select("c_custkey", "c_nationkey")
-    return map_values(customers, "c_nationkey", mapping, out="nation")
+    return customers.join(nation, "c_nationkey", "left").select("c_custkey", "c_nationkey", "nation")
 
 
 CUSTOMER_NATIONS_SQL = """
@@ -50,25 +42,21 @@ SELECT event_id, month_bucket, action,
 FROM s
 """
 
-TOP_SEARCH_CTE_QUERY = """
-WITH searches AS (
-  SELECT month_bucket, term, user_id FROM events WHERE cleaned_url LIKE '%/find/%' AND month_bucket IS NOT NULL
-), frequency AS (
-  SELECT month_bucket, term, count(user_id) AS search_frequency FROM searches GROUP BY month_bucket, term
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY month_bucket
-                               ORDER BY search_frequency DESC, term ASC NULLS LAST) AS rnk
-  FROM frequency
+MONTHLY_WINNERS = """
+WITH hits AS (
+  SELECT month, term, count(user_id) AS n FROM events
+  WHERE contains(cleaned_url, '/find/') AND month IS NOT NULL GROUP BY month, term
+), best AS (
+  SELECT month, min(struct(-n AS fewer, isnull(term) AS unnamed, term)) AS first FROM hits GROUP BY month
 )
-SELECT month_bucket, term, search_frequency FROM ranked WHERE rnk = 1
+SELECT month AS month_bucket, first.term, -first.fewer AS search_frequency FROM best
 """
 
 
 def top_search_sql(spark: SparkSession, tables: str) -> DataFrame:
     """The most searched term per month, stated as SQL with chained common table expressions."""
     ev = normalize(read_table(spark, tables, "web_events"), keep_time=True)
-    ev = ev.withColumn("month_bucket", month_bucket("event_time"))
-    return run_sql(spark, TOP_SEARCH_CTE_QUERY, events=ev)
+    return run_sql(spark, MONTHLY_WINNERS, events=ev.withColumn("month", month_bucket("event_time")))
 
 
 TOP_SEARCH_SQL = EVENTS_TOP_SEARCH_MONTHLY_SQL
@@ -105,18 +93,15 @@ def hourly_activity_ordered(spark: SparkSession, tables: str) -> DataFrame:
 HOURLY_ACTIVITY_ORDERED_SQL = EVENTS_HOURLY_ACTIVITY_SQL
 
 
-def strong_pairs(sims: DataFrame, item: DataFrame, min_score: float = MIN_SCORE, min_pairs: int = MIN_PAIRS) -> DataFrame:
-    """Similar pairs holding the movie of the one-row ``item`` on either side, above strict thresholds."""
-    m = F.broadcast(item.select(F.col("movie_id").alias("m")))
-    on_either = (F.col("item1") == F.col("m")) | (F.col("item2") == F.col("m"))
-    strong = (F.col("score") > min_score) & (F.col("num_pairs") > min_pairs)
-    return sims.join(m, on_either & strong).drop("m")
-
-
-def strong_pairs_of_most_rated(spark: SparkSession, tables: str) -> DataFrame:
-    """Strong similar pairs of the most-rated movie."""
+def strong_pairs_of_most_rated(
+    spark: SparkSession, tables: str, min_score: float = MIN_SCORE, min_pairs: int = MIN_PAIRS
+) -> DataFrame:
+    """Similar pairs of the most-rated movie, above strict thresholds; only its raters are paired."""
     ratings = read_table(spark, tables, "ratings").select("user_id", "movie_id", "rating")
-    return strong_pairs(similarity_scores(ratings), most_rated_movie(ratings))
+    chosen = most_rated_movie(ratings)
+    strong = scores_with(ratings, chosen).where((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
+    both = strong.join(F.broadcast(chosen.select(F.col("movie_id").alias("m"))), F.col("movie_id") != F.col("m"))
+    return both.select(F.least("movie_id", "m").alias("item1"), F.greatest("movie_id", "m").alias("item2"), "score", "num_pairs")
 
 
 STRONG_PAIRS_OF_MOST_RATED_SQL = """

@@ -28,6 +28,11 @@ def word_count(spark: SparkSession, book_text: str) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("word"))
 
 
+def word_count_keep_empty(spark: SparkSession, tables: str) -> DataFrame:
+    """ASCII word counts with the empty pieces at the ends of lines counted as a word."""
+    return ascii_word_counts(read_table(spark, tables, "book_lines"), keep_empty=True)
+
+
 def word_count_top_k(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent ASCII words, ties by word in code-point order."""
     counts = ascii_word_counts(read_table(spark, tables, "book_lines"))

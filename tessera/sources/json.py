@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Timestamps keep their microseconds when written to and read from JSON text.
+# Timestamps keep their microseconds when written to JSON text; any ISO 8601 form is read.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -16,7 +16,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     NULL; without it Spark infers the schema in an extra pass.  Nested objects
     become struct columns (``col("user.id")``).
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("timestampFormat", TIMESTAMP_FORMAT)
+    reader = spark.read.option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions import host_domain, hour_bucket
 from tessera.plans.clickstream import EVENT_COLUMNS, EVENTS_SCHEMA, normalize, searches, top_search
-from tessera.sources.json import TIMESTAMP_FORMAT
 from tessera.storage import work_dir
 from tessera.streaming.changelog import ChangelogTable
 
@@ -26,7 +25,7 @@ def read_event_stream(spark: SparkSession, events_folder: str, files_per_batch:
 
     ``files_per_batch`` caps the files per micro-batch (no cap by default).
     """
-    reader = spark.readStream.schema(EVENTS_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
+    reader = spark.readStream.schema(EVENTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.json(events_folder)

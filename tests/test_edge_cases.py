@@ -50,7 +50,7 @@ def test_repeated_rating_multiplies_pairs(spark):
 def test_salted_join_equals_plain_join(spark):
     rows = [(u % 3, i, (i * 7 + u) % 5 + 1) for u in range(30) for i in range(40)]
     r = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating INT")
-    salted = co_rated_pairs(r, hot_rows=10, max_salt=7).collect()
+    salted = co_rated_pairs(r, hot_rows=10).collect()
     a = r.select("user_id", F.col("movie_id").alias("item1"), F.col("rating").alias("rating1"))
     b = r.select("user_id", F.col("movie_id").alias("item2"), F.col("rating").alias("rating2"))
     plain = a.join(b, "user_id").where("item1 < item2").select("user_id", "item1", "item2", "rating1", "rating2")
