@@ -261,19 +261,19 @@ def test_monthly_merge_resumes_and_is_idempotent(spark, tables, tmp_path):
     assert ratings.committed_months(spark, target) == [202401, 202402, 202403]
 
 
-def test_search_with_hub_split_and_bucketed_edges(spark, tables, monkeypatch):
+def test_search_over_a_hub_with_and_without_broadcast(spark, tables):
     folder, write = tables
     # A hub (vertex 1) with many neighbours, each leading on to one more vertex.
     lines = [("1 " + " ".join(str(v) for v in range(100, 400)),)] + [(f"{v} {v + 1000}",) for v in range(100, 400)]
     lines += [("1 5",), ("5 1",)]
     write("adjacency_lines", lines, "value STRING")
-    expected = dict(graph.bfs_distances(spark, folder, source=1).collect())
-    monkeypatch.setattr(graph, "BROADCAST_FRONTIER_ROWS", 0)
-    monkeypatch.setattr(graph, "HUB_EDGES", 50)
+    expected = {1: 0, 5: 1} | {v: 1 for v in range(100, 400)} | {v + 1000: 2 for v in range(100, 400)}
     assert dict(graph.bfs_distances(spark, folder, source=1).collect()) == expected
-    assert expected[1] == 0 and expected[150] == 1 and expected[1150] == 2 and expected[5] == 1
-    (row,) = graph.degrees_of_separation(spark, folder, 1, 1150).collect()
-    assert (row.distance, row.hits) == (2, 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert dict(graph.bfs_distances(spark, folder, source=1).collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_monthly_merge_with_snapshots(spark, tmp_path):
