@@ -80,7 +80,9 @@ def templates(paths: DataFrame, depth: int = DEPTH) -> DataFrame:
         name = F.when(F.col("segment") == "", "").when(variable, "/*").when(
             (F.col("labelled") == 0) | alike, "/+").otherwise(F.concat(F.lit("/"), "segment"))
         named = branches.join(nodes, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
-        tree = tree.join(named, ["host", "template", "segment"]).withColumn("template", F.concat("template", "name")).drop("name", "segment")
+        tree = tree.join(named, ["host", "template", "segment"]).withColumn("template", F.concat("template", "name"))
+        # Each level reads the tree several times, so it is stored instead of computed anew.
+        tree = write_table(tree.drop("name", "segment"), work_dir(paths.sparkSession, "url-tree"))
     return tree.select("host", "path", "template", "pages", "labelled", "bad")
 
 
