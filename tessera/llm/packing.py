@@ -11,15 +11,17 @@ ever holds more than its share of them.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tessera.llm.documents import parts_for, texts_of
 from tessera.sources import read_table, write_table
@@ -28,56 +30,39 @@ from tessera.storage import work_dir
 CAPACITY = 2048
 SEPARATOR = 0
 TOKENIZER = "byte_bpe_50k.json"
-# Words whose ids a task remembers.
-CACHE_WORDS = 500_000
+# Where byte-level vocabularies split a text before merging: contractions, letters, digits, signs, white space.
+PIECES = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 # Pieces ranked together.
 RANKED = 100_000
 SWEEPS = 30
 
 
-class Encoder:
-    """Token ids of texts, with the ids of words already met kept at hand.
+@cache
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text by the byte-level vocabulary in the file ``path``, built once per Python worker.
 
-    A byte-level tokenizer splits a text before every single space that
-    stands between other characters, so the parts there can be encoded one by
-    one.
+    ``tiktoken`` merges several times faster than the library whose format the
+    file has, and gives the same ids.  It wants tokens as bytes, while the file
+    shows each byte as a character, so one text with every UTF-8 byte tells
+    which is which.
     """
+    source = Tokenizer.from_file(path)
+    leads = [0x800, *range(0x1000, 0x10000, 0x1000), 0x10000, *range(0x40000, 0x110000, 0x40000)]
+    every = "".join(map(chr, [*range(0x800), *leads]))
+    shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(every)
+    byte = dict(zip("".join(x for x, _ in shown), every.encode()))
+    special = {x.content: i for i, x in source.get_added_tokens_decoder().items()}
+    tokens = source.get_vocab(with_added_tokens=False).items()
+    ranks = {bytes(map(byte.get, t)): i for t, i in tokens if t not in special and byte.keys() >= set(t)}
+    fast = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def parts(text: str) -> list[str]:
-        """The text cut at single spaces between characters that are not white space."""
-        plain = text.replace("\n", "").isprintable() and not any(x in text for x in ("  ", " \n", "\n "))
-        if plain and text[:1] != " " and text[-1:] != " ":
-            return text.split(" ")
-        return re.split(r"(?<=\S) (?=\S)", text)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        first, *rest = self.parts(text)
-        new = [x for x in set(rest) if x not in self.known]
-        if new:
-            if len(self.known) > CACHE_WORDS:
-                self.known.clear()
-                new = list(set(rest))
-            self.known.update(zip(new, self._encode([f" {x}" for x in new])))
-        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
-
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of over a million blanks
+            return np.array(source.encode(text, add_special_tokens=False).ids, "<u4")
 
-@cache
-def encoder(path: str) -> Encoder:
-    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
-    return Encoder(path)
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -91,17 +76,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        end = np.array([SEPARATOR], "<u4").tobytes()
+        end = np.array([SEPARATOR], "<u4")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                ids = encode(text.decode()) + end
-                total = len(ids) // 4
+                ids = np.append(encode(text.decode()), end).astype("<u4")
+                total = len(ids)
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
-                    part = ids[4 * start : 4 * stop]
+                    part = ids[start:stop]
                     row = (doc_id, piece, start, stop - start, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
+                    rows.append((*row, part.view("<i4")) if with_ids else row)
             if rows:
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(rows[0])]
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]

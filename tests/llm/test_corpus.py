@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm import decontamination, license_scan, packing, quality, secret_scan, url_filter
 
@@ -44,13 +45,21 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_encoder_gives_the_ids_of_the_file():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    source, encode, rng = Tokenizer.from_file(path), packing.encoder(path), random.Random(3)
+    # Invented texts of odd characters.
+    parts = [*map(chr, range(0x180)), *["  ", " \n", "'ll", "<|endoftext|>", " the", "12", "\u3000", "\u4e2d", "\u00b2", "\U0001f600"] * 9]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
+    for text in [*texts, "a" * 100_000, " " * 2_000_000 + "a"]:
+        assert encode(text).tolist() == source.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_round_trip(spark):
     rng = random.Random(4)
     rows = [(i, _text(rng, rng.randint(0, 60)) + rng.choice(["", " ", "\n\n x", "  é"])) for i in range(80)] + [(99, None), (98, "")]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
     got = packing.packed_documents(docs, capacity=64, with_ids=True).collect()
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     for doc_id, text in rows:
         pieces = sorted((r.piece, r) for r in got if r.doc_id == doc_id)
