@@ -4,8 +4,9 @@ Only the histogram of piece lengths matters for the plan, and it has one bin
 per length.  Patterns of two or three lengths that fill a sequence exactly are
 repeated as often as a non-negative least-squares fit to the histogram says,
 rounded down; the pieces left over are packed best fit, longest first, again
-by counts.  Pieces then look up their place by length and rank, so no task
-ever holds more than its share of them.
+by counts.  Pieces then look up their place by length and rank.  Tasks number
+the pieces of each length as they cut them, so a join with their counts, small
+enough to broadcast on all but very large inputs, is all that ranks need.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tessera.llm.documents import parts_for, texts_of
+from tessera.llm.documents import texts_of
 from tessera.sources import read_table, write_table
 from tessera.storage import work_dir
 
@@ -32,8 +34,6 @@ SEPARATOR = 0
 TOKENIZER = "byte_bpe_50k.json"
 # Where byte-level vocabularies split a text before merging: contractions, letters, digits, signs, white space.
 PIECES = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-# Pieces ranked together.
-RANKED = 100_000
 SWEEPS = 30
 
 
@@ -68,6 +68,9 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
 
+    ``part`` and ``rank`` number the pieces of one length: the task that cut
+    the piece, and how many of that length the task had cut before.
+
     A document is its token ids and a closing separator.  Longer documents
     are cut into pieces of ``capacity`` tokens, of which the first may be
     shorter.  NULL texts count as empty.  ``tokenizer`` is the file of a
@@ -76,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        end = np.array([SEPARATOR], "<u4")
+        end, part, seen = np.array([SEPARATOR], "<u4"), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
@@ -84,16 +87,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
                 total = len(ids)
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
-                    part = ids[start:stop]
-                    row = (doc_id, piece, start, stop - start, zlib.crc32(part))
-                    rows.append((*row, part.view("<i4")) if with_ids else row)
+                    own, length = ids[start:stop], stop - start
+                    row = (part, seen[length], doc_id, piece, start, length, zlib.crc32(own))
+                    rows.append((*row, own.view("<i4")) if with_ids else row)
+                    seen[length] += 1
             if rows:
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(rows[0])]
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+                names = ["part", "rank", "doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(rows[0])]
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT" + ", ids ARRAY<INT>" * with_ids
+    schema = "part BIGINT, rank BIGINT, doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT" + ", ids ARRAY<INT>" * with_ids
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
@@ -167,8 +171,9 @@ def plan(histogram: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their sequence and their place in it, without gaps.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``),
-    and should be a stored table, as it is read more than once.
+    ``pieces`` needs ``length`` (1 to ``capacity``), ``part`` and ``rank`` as
+    from ``token_pieces``; the latter two are left out of the result.  It must
+    be a stored table, as it is read more than once.
     """
     counts = pieces.groupBy("length").count().collect()  # at most one row per length up to the capacity
     histogram = np.zeros(capacity + 1, np.int64)
@@ -186,26 +191,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     limit = int(histogram.max()) + 1
     starts = table[:, 0] * limit + table[:, 1]
 
-    # Ranks within a length, counted in parts so that a frequent length is not one task.
-    parts = parts_for(pieces, int(histogram.sum()), RANKED)
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    order = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
-    ranked = dealt.withColumn("_rank", F.row_number().over(order) - 1).join(sizes, ["length", "_part"])
-    ranked = ranked.select(*pieces.columns, (F.col("_before") + F.col("_rank")).cast("bigint").alias("_rank"))
-
-    names = [*pieces.columns, "sequence_id", "offset"]
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    sizes = write_table(sizes, work_dir(pieces.sparkSession, "piece-ranks"))
+    own = pieces.drop("part", "rank")
+    ranked = pieces.join(sizes, ["length", "part"]).select(*own.columns, (F.col("before") + F.col("rank")).alias("rank"))
+    names = [*own.columns, "sequence_id", "offset"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("_rank").to_numpy()
+            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
             row = table[np.searchsorted(starts, length * limit + rank, "right") - 1]
             columns = [*batch.columns[:-1], pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema)
     return ranked.mapInArrow(place, f"{fields}, sequence_id BIGINT, offset BIGINT")
 
 
