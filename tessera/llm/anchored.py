@@ -13,11 +13,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.documents import texts_of
+from tessera.llm.documents import compressed, texts_of
 
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -185,22 +184,8 @@ def spans_table(doc_id: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.T
 
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """``rows`` of ``boxed`` documents with their spans, NULL for none, and their text compressed for the way."""
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=6).compress
-        for batch in batches:
-            texts = pa.array([compress(t) for t in texts_of(batch)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, batch.column("others")], ["doc_id", "text", "others"])
-
-    others = rows.schema["others"].dataType.simpleString()
-    rows = rows.mapInArrow(shrink, f"doc_id BIGINT, text BINARY, others {others}")
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return rows.join(lists, "doc_id", "left")
-
-
-def original_texts(batch: pa.RecordBatch) -> Iterator[bytes]:
-    """The texts of rows from ``with_spans``."""
-    return map(zstandard.ZstdDecompressor().decompress, texts_of(batch))
+    return compressed(rows).join(lists, "doc_id", "left")
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:

@@ -7,8 +7,10 @@ import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 # Long texts are handled in blocks of about this many bytes.
@@ -46,7 +48,12 @@ def boxed(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
 def unboxed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns of the original documents, in their order, after ``boxed``; ``n_chars`` follows the text."""
     own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return df.select(*[own[c] if c in own else F.col("others").getField(c).alias(c) for c in columns])
+    return df.select(*[own.get(c, F.col("others").getField(c)).alias(c) for c in columns])
+
+
+def beside_others(fields: str, rows: DataFrame) -> StructType:
+    """A schema of ``fields`` and the struct ``others`` of ``rows``, whose names may need quotes."""
+    return StructType.fromDDL(fields).add(rows.schema["others"])
 
 
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
@@ -67,7 +74,39 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes]:
     return (x.as_py() or b"" for x in column)
 
 
-def text_column(texts: list[bytes]) -> pa.Array:
+def compressed(rows: DataFrame) -> DataFrame:
+    """``boxed`` rows with each text compressed, for joins that have to send texts; NULL stays NULL."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=6).compress
+        for batch in batches:
+            texts = batch.column("text").cast(pa.large_binary())
+            small = pa.array([compress(t.as_py()) if t.is_valid else None for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), small, batch.column("others")], ["doc_id", "text", "others"])
+
+    return rows.mapInArrow(run, beside_others("doc_id BIGINT, text BINARY", rows))
+
+
+def original_texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts of ``compressed`` rows, NULL as empty."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return (decompress(t) if t else b"" for t in texts_of(batch))
+
+
+def restored(rows: DataFrame) -> DataFrame:
+    """``boxed`` rows from ``compressed`` ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t if small.is_valid else None for t, small in zip(original_texts(batch), batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), text_column(texts), batch.column("others")], ["doc_id", "text", "others"]
+            )
+
+    return rows.mapInArrow(run, beside_others("doc_id BIGINT, text STRING", rows))
+
+
+def text_column(texts: Sequence[bytes | None]) -> pa.Array:
     """UTF-8 bytes as a text column."""
     return pa.array(texts, pa.binary()).cast(pa.string())
 

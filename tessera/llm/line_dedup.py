@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.documents import boxed, parts_for, text_column, texts_of, unboxed
+from tessera.llm.documents import beside_others, boxed, compressed, original_texts, parts_for, text_column, texts_of, unboxed
 from tessera.sources import read_table, write_table
 from tessera.storage import work_dir
 
@@ -171,12 +171,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     shards = parts_for(hashes, hashes.count(), SHARD_LINES)
     index = write_table(build_index(hashes, shards), work_dir(spark, "line-index"))
     drop = probe(index, hashes, shards).where("doc_id <> first_doc").groupBy("doc_id").agg(F.collect_list("line").alias("drop"))
-    rows = boxed(docs).join(drop, "doc_id", "left")
+    rows = compressed(boxed(docs)).join(drop, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, numbers in zip(texts_of(batch), batch.column("drop").to_pylist()):
+            for text, numbers in zip(original_texts(batch), batch.column("drop").to_pylist()):
                 lines = text.split(b"\n")
                 gone = set(numbers or ())
                 counts.append((len(lines), len(gone)))
@@ -185,8 +185,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
             columns = [batch.column("doc_id"), text_column(kept), *numbers, batch.column("others")]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_lines", "n_dropped", "others"])
 
-    others = rows.schema["others"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id BIGINT, text STRING, n_lines BIGINT, n_dropped BIGINT, others {others}")
+    return rows.mapInArrow(cut, beside_others("doc_id BIGINT, text STRING, n_lines BIGINT, n_dropped BIGINT", rows))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.llm.documents import texts_of
 from tessera.sources import read_table, write_table
@@ -69,19 +70,25 @@ def text_counts(text: bytes) -> tuple[int, ...]:
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, the counts, and whether a fixed rule rejects the document."""
+def measured(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """``doc_id``, ``lang``, ``source``, the counts, and whether a fixed rule rejects the document.
+
+    With ``whole``, the struct ``document`` carries all columns along.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = list(zip(*map(text_counts, texts_of(batch)))) or [()] * len(COUNTS)
-            columns = [batch.column(c) for c in ("doc_id", "lang", "source")] + [pa.array(c, pa.int64()) for c in counts]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "source", *COUNTS])
+            texts = texts_of(pa.RecordBatch.from_struct_array(batch.column("document")))
+            counts = list(zip(*map(text_counts, texts))) or [()] * len(COUNTS)
+            columns = [*(batch.column(c) for c in carried), *(pa.array(c, pa.int64()) for c in counts)]
+            yield pa.RecordBatch.from_arrays(columns, [*carried, *COUNTS])
 
     group = [F.col(c).cast("string").alias(c) if c in docs.columns else F.lit(None).cast("string").alias(c) for c in ("lang", "source")]
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *group, "text").mapInArrow(
-        run, "doc_id BIGINT, lang STRING, source STRING, " + ", ".join(f"{c} BIGINT" for c in COUNTS)
-    )
+    document = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if whole else ["text"])]).alias("document")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *group, document)
+    carried = rows.columns if whole else rows.columns[:-1]
+    schema = StructType([rows.schema[c] for c in carried] + [StructField(c, LongType()) for c in COUNTS])
+    rows = rows.mapInArrow(run, schema)
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     per_word = F.greatest("n_words", F.lit(1))
     return rows.select(
@@ -128,8 +135,8 @@ def limits(measures: DataFrame) -> DataFrame:
     return found.select(F.col("lang_own").alias("for_lang"), F.col("source_own").alias("for_source"), *fences)
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Every document's counts, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """Every document's counts, ``base_failed`` and ``kept``, and with ``whole`` the ``document`` itself.
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     8-word sequences.  ``kept``: not so, and word length, symbols per word,
@@ -137,19 +144,23 @@ def judge(docs: DataFrame) -> DataFrame:
     language and source.  NULL texts have no words and fail; NULL languages
     and sources are groups of their own.
     """
-    rows = write_table(measured(docs), work_dir(docs.sparkSession, "quality-measures"))
+    rows = write_table(measured(docs, whole), work_dir(docs.sparkSession, "quality-measures"))
     same = F.col("lang").eqNullSafe(F.col("for_lang")) & F.col("source").eqNullSafe(F.col("for_source"))
     inside = F.lit(True)
     for m in MEASURES:
         inside = inside & F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))
     kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(False))
-    return rows.join(limits(rows), same, "left").select("doc_id", *COUNTS, "base_failed", kept.alias("kept"))
+    return rows.join(limits(rows), same, "left").select(
+        "doc_id", *COUNTS, "base_failed", kept.alias("kept"), *["document"] * whole
+    )
 
 
 def passing(docs: DataFrame) -> DataFrame:
-    """The documents that every quality rule keeps, columns unchanged."""
-    good = judge(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(good, docs["doc_id"] == good["kept_id"], "left_semi")
+    """The documents that every quality rule keeps, columns unchanged.
+
+    Texts are stored beside their counts, so they need no join to meet their verdict.
+    """
+    return judge(docs, whole=True).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.documents import boxed, texts_of, unboxed, word_blocks
+from tessera.llm.documents import boxed, compressed, restored, texts_of, unboxed, word_blocks
 from tessera.sources import read_table, write_table
 from tessera.storage import work_dir
 
@@ -143,8 +143,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without their near copies: of each group the least ``doc_id`` stays, columns unchanged."""
     first = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("kept"))
-    rows = boxed(docs)
-    return unboxed(rows.join(first, rows.doc_id == first.kept, "left_semi"), docs.columns)
+    rows = compressed(boxed(docs))
+    return unboxed(restored(rows.join(first, rows.doc_id == first.kept, "left_semi")), docs.columns)
 
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import anchored
 from tessera.llm.anchored import RangeHash, runs_of, shared_keys, spans_table
-from tessera.llm.documents import boxed, parts_for, text_bytes, text_column, word_blocks
+from tessera.llm.documents import beside_others, boxed, original_texts, parts_for, text_bytes, text_column, word_blocks
 from tessera.sources import read_table
 
 WINDOW_WORDS = 35
@@ -127,7 +127,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, anchor: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, found in zip(anchored.original_texts(batch), batch.column("spans")):
+            for text, found in zip(original_texts(batch), batch.column("spans")):
                 words = text.split()
                 n_words.append(len(words))
                 for start, stop in reversed(anchored.merged(found.as_py())):
@@ -137,8 +137,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, anchor: i
             columns = [batch.column("doc_id"), text_column(kept), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, batch.column("others")], ["doc_id", "text", "n_words", "n_removed", "others"])
 
-    others = rows.schema["others"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, others {others}")
+    return rows.mapInArrow(cut, beside_others("doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT", rows))
 
 
 def repeated_word_removal(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import anchored
 from tessera.llm.anchored import runs_of, shared_keys, spans_table
-from tessera.llm.documents import BLOCK_BYTES, boxed, parts_for, text_bytes
+from tessera.llm.documents import BLOCK_BYTES, beside_others, boxed, original_texts, parts_for, text_bytes
 from tessera.sources import read_table
 
 WINDOW_BYTES = 50
@@ -118,7 +118,7 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES, anchor:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, found in zip(anchored.original_texts(batch), batch.column("spans")):
+            for text, found in zip(original_texts(batch), batch.column("spans")):
                 spans, left, at = anchored.merged(found.as_py()), [], 0
                 for start, stop in spans:
                     left.append(text[at:start])
@@ -131,9 +131,8 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES, anchor:
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "others"],
             )
 
-    others = rows.schema["others"].dataType.simpleString()
     return rows.mapInArrow(
-        cut, f"doc_id BIGINT, kept BINARY, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, others {others}"
+        cut, beside_others("doc_id BIGINT, kept BINARY, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT", rows)
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, simhash_dedup, substring_dedup, suffix_dedup
+from tessera.llm import line_dedup, quality, simhash_dedup, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, others STRING, n_lines INT"
 WHITE = " \t\n\r\x0b\x0c"
@@ -114,3 +114,18 @@ def test_empty_table(spark):
         suffix_dedup.remove_earlier_strings, line_dedup.remove_repeated_lines, line_dedup.without_repeated_lines,
     ):
         assert run(none).count() == 0
+
+
+def test_stages_keep_the_columns(spark):
+    text = "one line of some length\nand one more"
+    docs = spark.createDataFrame(
+        [(1, text, 36, "x"), (2, text + " here", 41, None), (3, None, None, "y")],
+        "doc_id BIGINT, text STRING, n_chars BIGINT, `odd <name>` STRING",
+    )
+    by_line = line_dedup.without_repeated_lines(docs)
+    assert by_line.columns == docs.columns
+    assert {tuple(r) for r in by_line.collect()} >= {(1, text, 36, "x"), (2, "and one more here", 17, None)}
+    single = simhash_dedup.keep_one_per_group(docs)
+    assert single.columns == docs.columns
+    assert {(1, text, 36, "x"), (3, None, None, "y")} <= {tuple(r) for r in single.collect()}
+    assert quality.passing(docs).columns == docs.columns
