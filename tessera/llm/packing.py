@@ -136,20 +136,24 @@ def fit_repeats(shapes: np.ndarray, histogram: np.ndarray, sweeps: int = SWEEPS)
 
 
 def best_fit(left: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
-    """Sequences ``(lengths, how many)`` for the counted lengths: longest first, each where the least room stays."""
+    """Sequences ``(lengths, how many)`` for the counted lengths: longest first, each where the least room stays.
+
+    A sequence that took a piece has the least room for the next one of that
+    length, so it takes as many as fit before another sequence gets any.
+    """
     room: list[list[tuple[list[int], int]]] = [[] for _ in range(capacity + 1)]
     for length in range(capacity, 0, -1):
         count, space = int(left[length]), length
         while count:
             while space < capacity and not room[space]:
                 space += 1
-            held, n = room[space].pop() if room[space] else ([], count)
-            used = min(n, count)
+            each = min(space // length, count)
+            held, n = room[space].pop() if room[space] else ([], count // each)
+            used = min(n, count // each)
             if n > used:
                 room[space].append((held, n - used))
-            room[space - length].append(([*held, length], used))
-            count -= used
-            space = min(space, max(length, space - length))
+            room[space - each * length].append((held + [length] * each, used))
+            count -= used * each
     return [group for groups in room for group in groups]
 
 

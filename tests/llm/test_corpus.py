@@ -123,3 +123,12 @@ def test_plan_holds_every_piece_once(capacity):
         assert sum(lengths) <= capacity
         np.add.at(held, lengths, n)
     assert (held == counts).all()
+
+
+@pytest.mark.parametrize("hot, others", [({1: 1000}, {}), ({100: 100_000}, {}), ({100: 100_000}, {1500: 10_000})])
+def test_many_short_pieces_share_sequences(hot, others):
+    counts = np.zeros(2049, np.int64)
+    for length, n in (hot | others).items():
+        counts[length] = n
+    least = -(-int(counts @ np.arange(2049)) // 2048)
+    assert sum(n for _, n in packing.plan(counts, 2048)) <= 1.03 * least
