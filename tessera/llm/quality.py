@@ -25,10 +25,12 @@ MIN_WORDS = 20
 REPEAT_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echoes"]
-# Measure -> the least distance of a fence from the median, for groups whose texts are all alike.
-MEASURES = {"word_length": 2.5, "symbol_rate": 0.1, "dup_line_rate": 0.3, "echo_rate": 0.3}
-# A fence is this many times as far from the median as the quartile on its side.
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes"]
+# Measure -> the least distance of a fence from the median, for groups whose texts are nearly all alike.
+MEASURES = {"word_length": 0.3, "symbol_rate": 0.05, "dup_line_rate": 0.2, "echo_rate": 0.03}
+# A fence is FENCE times as far from the median as the quantile that leaves a share of TAIL on its side.
+# Up to that share of a group may be junk without moving the fence to it.
+TAIL = 0.1
 FENCE = 6.0
 # Groups with fewer documents use the limits of their language, or else of the corpus.
 MIN_GROUP = 200
@@ -64,6 +66,7 @@ def text_counts(text: bytes) -> tuple[int, ...]:
         len(words),
         len(b"".join(words).decode()),
         len(text) - len(text.translate(None, SYMBOLS)),
+        len(lines),
         len(lines) - len(set(lines)),
         repeated_words(words),
         sum(map(eq, words, words[1:])),
@@ -91,12 +94,14 @@ def measured(docs: DataFrame, whole: bool = False) -> DataFrame:
     rows = rows.mapInArrow(run, schema)
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     per_word = F.greatest("n_words", F.lit(1))
+    # One repeated line is normal, and would be a high share of a short text.
+    dup_lines = F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.greatest("n_lines", F.lit(1))
     return rows.select(
         "*",
         ((F.col("n_words") < MIN_WORDS) | repeats).alias("base_failed"),
         (F.col("word_chars") / per_word).alias("word_length"),
         (F.col("n_symbols") / per_word).alias("symbol_rate"),
-        (F.col("n_dup_lines") / per_word).alias("dup_line_rate"),
+        dup_lines.alias("dup_line_rate"),
         (F.col("n_echoes") / per_word).alias("echo_rate"),
     )
 
@@ -129,7 +134,7 @@ def limits(measures: DataFrame) -> DataFrame:
 
     fences = []
     for measure, least in MEASURES.items():
-        low, middle, high = (quantile(measure, q) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (quantile(measure, q) for q in (TAIL, 0.5, 1 - TAIL))
         fences.append((middle - F.greatest(F.lit(least), FENCE * (middle - low))).alias(f"{measure}_low"))
         fences.append((middle + F.greatest(F.lit(least), FENCE * (high - middle))).alias(f"{measure}_high"))
     return found.select(F.col("lang_own").alias("for_lang"), F.col("source_own").alias("for_source"), *fences)

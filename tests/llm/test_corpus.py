@@ -30,6 +30,29 @@ def test_quality_limits_follow_the_group(spark):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_quality_fences_are_as_wide_as_the_group(spark):
+    rng = random.Random(5)
+
+    def words(length, n=60):
+        return " ".join("".join(rng.choices("abcdefgh", k=length + i % 2)) for i in range(n))
+
+    rows = [(i, words(5), "even", "s", 1) for i in range(250)]
+    rows += [(1000 + i, words(3 + i % 5), "mixed", "s", 1) for i in range(250)]
+    rows += [(5000, words(7), "even", "s", 1), (5001, words(7), "mixed", "s", 1)]
+    got = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {d for d, kept in got.items() if not kept} == {5000}
+
+
+def test_texts_of_few_different_lines_fail(spark):
+    rng = random.Random(5)
+    lines = [_text(rng, 6) for _ in range(40)]
+    rows = [(i, "\n".join(_text(rng, 6) for _ in range(20)), "en", "s", 1) for i in range(60)]
+    rows += [(100, "\n".join(rng.choices(lines, k=100)), "en", "s", 1), (101, "\n".join([*lines[:3], lines[0]]), "en", "s", 1)]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got.pop(100) == (False, False)
+    assert set(got.values()) == {(False, True)}
+
+
 def test_benchmark_items_are_found_with_small_edits(spark):
     rng = random.Random(3)
     items = [(i, _text(rng, n)) for i, n in enumerate((15, 30, 59, 4))] + [(9, None), (8, "")]
