@@ -3,13 +3,13 @@
 Windows as long as a benchmark item are compared with the item: first by
 SimHash fingerprint through a multi-index of 8-bit blocks, which finds every
 item within the radius, then exactly by weighted similarity of their five-word
-shingles.  Windows are cut only where a document has a shingle of some item;
-all others have similarity zero.
+shingles.  Windows are cut at every start from which they hold a shingle of
+some item; all others have similarity zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.documents import plain_words
@@ -41,6 +41,16 @@ aggregate(sequence(0, 63), 0L, (acc, b) -> acc | if(
 # Each hash with how often it came before, so that set operations count repeats.
 COUNTED = "transform({0}, (h, i) -> struct(h, size(filter(slice({0}, 1, i), x -> x = h))))"
 
+# The hashes that the windows of each range of starts need, and those of each window.
+PARTS = f"""
+transform(ranges, r -> named_struct('size', r.size, 'low', r.low, 'high', r.high,
+    'part', slice(all, r.low + 1, r.high - r.low + r.size - {SHINGLE_WORDS - 1})))
+"""
+WINDOWS = f"""
+transform(sequence(low, high), p -> named_struct(
+    'start', p, 'hashes', slice(part, p - low + 1, size - {SHINGLE_WORDS - 1})))
+"""
+
 
 def near_blocks(flips: int = RADIUS // BLOCKS) -> list[int]:
     """All 8-bit differences of at most ``flips`` bits."""
@@ -80,17 +90,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     items = write_table(benchmark_items(benchmark), work_dir(spark, "benchmark-items"))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), plain_words(F.col("text")).alias("words"))
 
-    seeds = items.select("size", F.posexplode("hashes").alias("place", "h")).distinct()
+    seeds = items.select("size", F.explode("hashes").alias("h")).distinct()
     found = rows.select("doc_id", F.size("words").alias("n"), F.explode(shingle_hashes("words", seed_step(items))).alias("s"))
     found = found.select("doc_id", "n", F.col("s.at").alias("at"), F.col("s.h").alias("h")).join(seeds, "h")
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("n") - F.col("size")))
-    places = write_table(found.select("doc_id", start.alias("start"), "size").distinct(), work_dir(spark, "benchmark-windows"))
-
-    held = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(places, "doc_id")
-    windows = held.select("doc_id", "start", "size", plain_words(F.col("text")).alias("words")).select(
-        "doc_id", "start", "size", F.slice("words", F.col("start") + 1, F.col("size")).alias("window")
-    )
-    windows = windows.select("doc_id", "start", "size", shingle_hashes("window").getField("h").alias("hashes"))
+    # An item's parts may have changed order, so a shingle's place in the item does not tell where the window starts.
+    high = F.greatest(F.lit(0), F.least(F.col("at"), F.col("n") - F.col("size")))
+    low = F.greatest(F.lit(0), F.col("at") + SHINGLE_WORDS - F.col("size"))
+    before = F.lag("high", 1, -1).over(Window.partitionBy("doc_id", "size").orderBy("at"))
+    ranges = found.select("doc_id", "size", "at", low.alias("low"), high.alias("high"))
+    ranges = ranges.select("doc_id", "size", F.greatest("low", before + 1).alias("low"), "high").where("low <= high")
+    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("size", "low", "high")).alias("ranges"))
+    ranges = write_table(ranges, work_dir(spark, "benchmark-windows"))
+
+    held = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(ranges, "doc_id")
+    held = held.select("doc_id", "ranges", plain_words(F.col("text")).alias("words"))
+    held = held.select("doc_id", "ranges", shingle_hashes("words").getField("h").alias("all"))
+    windows = held.select("doc_id", F.expr(f"inline({PARTS})")).select("doc_id", "size", F.expr(f"inline({WINDOWS})"))
     # Stored, so that later conditions read the hashes instead of computing them again per pair.
     windows = write_table(windows.select("*", F.expr(FINGERPRINT).alias("fingerprint")), work_dir(spark, "benchmark-prints"))
 

@@ -68,6 +68,17 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_parts_in_another_order(spark):
+    rng = random.Random(8)
+    words = _text(rng, 60).split()
+    swapped, moved = words[30:] + words[:30], words[10:] + words[:10]
+    rows = [(i, " ".join([_text(rng, 83), *w, _text(rng, 71)])) for i, w in enumerate((swapped, moved))]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id BIGINT, text STRING")
+    got = {r.doc_id: (r.start, r.size) for r in decontamination.contaminated(docs, bench).collect()}
+    assert got == {0: (83, 60), 1: (83, 60)}
+
+
 def test_encoder_gives_the_ids_of_the_file():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     source, encode, rng = Tokenizer.from_file(path), packing.encoder(path), random.Random(3)
