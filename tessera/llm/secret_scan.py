@@ -1,6 +1,7 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Every long run of key-like characters is a candidate.  The forest judges it by
+Every long run of key-like characters is a candidate, and so is every value of
+at least eight characters that is quoted or assigned to a name.  The forest judges it by
 its length, how its characters follow each other, how much of it the corpus's
 frequent words cover, whether it looks like a path or address, and the words
 before it.  It is trained from labelled findings.
@@ -21,7 +22,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm.documents import texts_of
 
-CANDIDATE = re.compile(rb"[A-Za-z0-9_+/=.@:~-]{16,}")
+RUN_BYTES = 16
+RUN = re.compile(rb"[A-Za-z0-9_+/=.@:~-]{%d,}" % RUN_BYTES)
+# A name's last character, a sign of assignment, and the value: in quotes, after a quote left open, or bare but no address.
+ASSIGNED = re.compile(
+    rb"""[\w\x80-\xFF\])]["'` \t]*(?::=|=>|[=:])[ \t]*"""
+    rb"""(?:"([^"\r\n]{8,})"|'([^'\r\n]{8,})'|`([^`\r\n]{8,})`|["'`]([^\s"'`]{8,})|(?!["'`]|//)(\S{8,}))"""
+)
+QUOTED = re.compile(rb"""(?<=")[^\s"]{8,}(?=")|(?<=')[^\s']{8,}(?=')|(?<=`)[^\s`]{8,}(?=`)""")
 LETTERS = re.compile(rb"[A-Za-z]{3,}")
 NAME = re.compile(rb"""([A-Za-z_]+)["' ]*[=:]?["' ]*$""")
 DICTIONARY_WORDS = 5000
@@ -40,6 +48,19 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     return sorted(item[0] for item in top["top"] or ())
 
 
+def spans(text: bytes) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``.
+
+    Candidates may overlap, so that a key inside a longer value is judged by
+    itself too.  A run that only adds the name to an assigned value is left out.
+    """
+    values = {m.span(m.lastindex) for m in ASSIGNED.finditer(text)}
+    starts = {end: start for start, end in values}
+    runs = {m.span() for m in RUN.finditer(text)}
+    named = {(start, end) for start, end in runs if 0 < starts.get(end, start) - start < RUN_BYTES}
+    return sorted(values | {m.span() for m in QUOTED.finditer(text)} | (runs - named))
+
+
 def features(candidate: bytes, before: bytes, dictionary: frozenset[bytes]) -> list[float]:
     """The numbers by which the forest judges one candidate; ``before`` is the text in front of it."""
     code = np.frombuffer(candidate, np.uint8)
@@ -64,18 +85,16 @@ def features(candidate: bytes, before: bytes, dictionary: frozenset[bytes]) -> l
 
 
 def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
-    """``(doc_id, start, candidate, before, features)``: every key-like run with a digit; ``start`` in bytes."""
+    """``(doc_id, start, candidate, before, features)``: every candidate; ``start`` in bytes."""
     known = frozenset(w.encode() for w in dictionary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                for found in CANDIDATE.finditer(text):
-                    if any(48 <= c <= 57 for c in found[0]):
-                        before = text[max(0, found.start() - 40) : found.start()]
-                        near = before.decode(errors="ignore")
-                        rows.append((doc_id, found.start(), found[0].decode(), near, features(found[0], before, known)))
+                for start, end in spans(text):
+                    before, value = text[max(0, start - 40) : start], text[start:end]
+                    rows.append((doc_id, start, value.decode(), before.decode(errors="ignore"), features(value, before, known)))
             if rows:
                 types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.float64())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]

@@ -148,6 +148,18 @@ def test_secrets_on_held_out_findings(spark):
     assert len(held_out) == 100 and right >= 95
 
 
+def test_short_and_odd_secrets_are_candidates():
+    # All keys are made up for this test.
+    cases = {
+        'password = "k3yk3yk3yk3y"': "k3yk3yk3yk3y", "secret: ab!$%&cd": "ab!$%&cd", "so 'k!y$k%y&' then": "k!y$k%y&",
+        "key QwErTyUiOpAsDfGhJk end": "QwErTyUiOpAsDfGhJk", '{"token": "four made up words"}': "four made up words",
+        "token=0123456789abcdef": "0123456789abcdef", "schlüssel=größe!größe": "größe!größe",
+    }
+    for text, key in cases.items():
+        data = text.encode()
+        assert [data[a:b].decode() for a, b in secret_scan.spans(data)] == [key]
+
+
 @pytest.mark.parametrize("capacity", [1, 7, 2048])
 def test_plan_holds_every_piece_once(capacity):
     counts = np.random.default_rng(1).integers(0, 50, capacity + 1)
