@@ -1,8 +1,8 @@
 """URL filtering by explicit rules and by a tree of path templates.
 
 Rules name a host and a path prefix and hold for the host's subdomains too.
-URLs without a rule are judged by their template: per host, path segments that
-take many values become wildcards, sibling branches whose labelled pages look
+URLs without a rule are judged by their template: per host, many rare segments
+at one place of the path become a wildcard, sibling branches whose labelled pages look
 alike are merged, and a template is blocked when its labelled pages, smoothed
 towards the overall rate, are mostly bad.
 """
@@ -10,6 +10,7 @@ towards the overall rate, are mostly bad.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from tessera.storage import work_dir
 
 # Host and path prefix -> verdict.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-DEPTH = 3
-# A segment is variable from this many values on, if they have on average fewer pages than BRANCH_PAGES.
+# Segments with fewer pages than BRANCH_PAGES are variable where at least VALUES of them meet.
 VALUES = 8
 BRANCH_PAGES = 4
 # Branches within this many standard errors of their siblings' common rate are merged.
@@ -57,37 +57,41 @@ def with_rules(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataF
     )
 
 
-def templates(paths: DataFrame, depth: int = DEPTH) -> DataFrame:
+def templates(paths: DataFrame) -> DataFrame:
     """``(host, path, template)`` for counted ``paths (host, path, pages, labelled, bad)``.
 
     The tree is built level by level.  At each node the segments are counted;
     many rare ones become ``*``, and of the others those with a common rate
-    of bad pages become ``+``.  Segments below ``depth`` are left out.
+    of bad pages become ``+``.  A branch ends with its paths, or where its
+    labelled pages are all good or all bad, as more segments tell nothing then.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    tree = paths.select("*", segments.alias("segments"), F.lit("").alias("template"))
-    for level in range(depth):
-        segment = F.get("segments", F.lit(level))
-        tree = tree.withColumn("segment", F.coalesce(segment, F.lit("")))
+    tree, level, ended = paths.select("*", segments.alias("segments"), F.lit("").alias("template")), 0, []
+    while True:
+        segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
+        tree = tree.withColumn("segment", segment)
         branches = tree.groupBy("host", "template", "segment").agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "bad")])
+        rare = (F.col("pages") < BRANCH_PAGES) & (F.col("segment") != "")
         nodes = branches.groupBy("host", "template").agg(
-            F.count(F.lit(1)).alias("values"), F.sum("pages").alias("all_pages"),
-            (F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).alias("rate"),
+            F.count_if(rare).alias("rare_values"), (F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).alias("rate")
         )
-        variable = (F.col("values") >= VALUES) & (F.col("all_pages") < BRANCH_PAGES * F.col("values"))
         error = F.sqrt(F.col("rate") * (1 - F.col("rate")) / F.greatest("labelled", F.lit(1)))
         alike = F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - F.col("rate")) <= ALIKE * error
-        name = F.when(F.col("segment") == "", "").when(variable, "/*").when(
+        grows = (F.col("segment") != "") & (F.col("rate") > 0) & (F.col("rate") < 1)
+        name = F.when(~grows, "").when(rare & (F.col("rare_values") >= VALUES), "/*").when(
             (F.col("labelled") == 0) | alike, "/+").otherwise(F.concat(F.lit("/"), "segment"))
-        named = branches.join(nodes, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
+        named = branches.join(nodes, ["host", "template"]).select("host", "template", "segment", name.alias("name"), grows.alias("grows"))
         tree = tree.join(named, ["host", "template", "segment"]).withColumn("template", F.concat("template", "name"))
         # Each level reads the tree several times, so it is stored instead of computed anew.
         tree = write_table(tree.drop("name", "segment"), work_dir(paths.sparkSession, "url-tree"))
-    return tree.select("host", "path", "template", "pages", "labelled", "bad")
+        ended.append(tree.where("NOT grows").select("host", "path", "template", "pages", "labelled", "bad"))
+        tree, level = tree.where("grows").drop("grows"), level + 1
+        if tree.isEmpty():
+            return reduce(DataFrame.unionAll, ended)
 
 
 def judge_urls(
-    pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, depth: int = DEPTH
+    pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages (page_id, url)``.
 
@@ -102,7 +106,7 @@ def judge_urls(
     counted = rows.join(marks, F.col("page_id") == F.col("marked"), "left").groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
-    tree = write_table(templates(counted, depth), work_dir(pages.sparkSession, "url-templates"))
+    tree = write_table(templates(counted), work_dir(pages.sparkSession, "url-templates"))
     overall = tree.agg(F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
     purity = (F.sum("bad") + PRIOR_PAGES * overall) / (F.sum("labelled") + PRIOR_PAGES)
     judged = tree.groupBy("host", "template").agg((purity > MAX_BAD).alias("blocked"))

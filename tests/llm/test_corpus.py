@@ -133,6 +133,15 @@ def test_url_rules_and_templates(spark):
     assert {got[i][3] for i in range(7, 37)} == {"block"} and {got[i][3] for i in range(37, 67)} == {"allow"}
 
 
+def test_url_templates_tell_deep_and_crowded_sections_apart(spark):
+    bad = [f"http://deep.test/a/b/c/spam/{i}" for i in range(30)] + [f"http://wide.test/spam/{i}" for i in range(60)]
+    good = [f"http://deep.test/a/b/c/good/{i}" for i in range(30)] + [f"http://wide.test/page{i}/x" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(bad + good)), "page_id BIGINT, url STRING")
+    marks = spark.createDataFrame([(i, int(i < 90)) for i in range(0, 180, 2)], "page_id BIGINT, bad INT")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, marks).collect()}
+    assert got == {i: "block" if i < 90 else "allow" for i in range(180)}
+
+
 def test_secrets_on_held_out_findings(spark):
     # Keys, tokens and order numbers are made up for this test.
     rng = random.Random(6)
