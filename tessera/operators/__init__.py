@@ -1,6 +1,7 @@
 """DataFrame-to-DataFrame building blocks shared by the analyses."""
 
 from tessera.operators.distribution import cached, checkpointed, spread
+from tessera.operators.earlier import greatest_before
 from tessera.operators.joins import co_rated_pairs, least_title, pair_moments, rating_moments, salted_join, with_titles
 from tessera.operators.ranking import extremes, first_per_group, preview, sort_by, top_k, top_per_group
 from tessera.operators.relational import (
@@ -30,6 +31,7 @@ __all__ = [
     "derive",
     "extremes",
     "first_per_group",
+    "greatest_before",
     "histogram",
     "kind_range",
     "least_title",

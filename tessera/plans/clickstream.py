@@ -156,7 +156,7 @@ def events_validate(spark: SparkSession, events_json: str, out: str | None = Non
     return accepted
 
 
-def _ntz_seconds(ts: str | Column) -> Column:
+def ntz_seconds(ts: str | Column) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
@@ -173,7 +173,7 @@ def sessions(
     very active user is spread over many tasks.  Chunk-level summaries (one
     row per user and active chunk) carry session boundaries across chunks.
     """
-    e = events.select(F.col(user).alias("user_id"), F.col(ts).alias("t")).withColumn("s", _ntz_seconds("t"))
+    e = events.select(F.col(user).alias("user_id"), F.col(ts).alias("t")).withColumn("s", ntz_seconds("t"))
     # The narrow event projection feeds several joins: store it once in the
     # shared checkpoint folder instead of recomputing its input for each.
     e = checkpointed(e.withColumn("chunk", F.floor(F.col("s") / chunk_seconds)))
@@ -284,16 +284,16 @@ SELECT event_time::DATE AS day, count(DISTINCT event_id) AS n_events, count(DIST
 FROM n WHERE event_time IS NOT NULL GROUP BY 1
 """
 
-_DEDUP_SQL = """
+DEDUP_SQL = """
 SELECT event_id, action, "user", timestamp, url, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at NULLS FIRST, action NULLS FIRST,
                                timestamp NULLS FIRST, url NULLS FIRST, "user".id NULLS FIRST) AS rn
   FROM web_events) WHERE rn = 1
 """
 
-EVENTS_DEDUP_SQL = _DEDUP_SQL
+EVENTS_DEDUP_SQL = DEDUP_SQL
 
-EVENTS_SESSIONS_SQL = NORMALIZED_SQL.replace("FROM web_events", "FROM (" + _DEDUP_SQL + ")") + """
+EVENTS_SESSIONS_SQL = NORMALIZED_SQL.replace("FROM web_events", "FROM (" + DEDUP_SQL + ")") + """
 , e AS (SELECT user_id, event_time AS t FROM n WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
       FROM e WINDOW w AS (PARTITION BY user_id ORDER BY t)),

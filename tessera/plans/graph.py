@@ -70,12 +70,12 @@ def vertex_degree(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # Adjacency parsing in SQL: tokens are the runs of non-white-space characters.
-_EDGES_SQL = """
+ADJACENCY_SQL = """
 WITH toks AS (SELECT regexp_extract_all(value, '\\S+') AS t FROM adjacency_lines),
 lines AS (SELECT t FROM toks WHERE len(t) > 0)
 """
 
-VERTEX_DEGREE_SQL = _EDGES_SQL + """
+VERTEX_DEGREE_SQL = ADJACENCY_SQL + """
 SELECT t[1]::BIGINT AS vertex_id, sum(len(t) - 1)::BIGINT AS degree FROM lines GROUP BY 1
 """
 
@@ -131,7 +131,7 @@ def bfs_frontier_expand(spark: SparkSession, tables: str, frontier: Iterable[int
     return expand(start, _edges(spark, tables))
 
 
-BFS_FRONTIER_EXPAND_SQL = _EDGES_SQL + """
+BFS_FRONTIER_EXPAND_SQL = ADJACENCY_SQL + """
 , edges AS (SELECT t[1]::BIGINT AS src, unnest(t[2:])::BIGINT AS dst FROM lines)
 SELECT dst AS vertex_id, 1::INT AS distance, count(*) AS hits
 FROM edges WHERE src BETWEEN 1 AND 12 GROUP BY dst
@@ -242,8 +242,9 @@ def vertices_by_distance(spark: SparkSession, tables: str, source: int = 1, max_
 
 def bfs_rounds(spark: SparkSession, tables: str, source: int = 1, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Per round ``r``: the size of its frontier (distance ``r - 1``) and the edges leaving it."""
-    dist = bfs_distances(spark, tables, source, max_depth).where(F.col("distance") < max_depth)
-    out_edges = count_by(_edges(spark, tables).select(F.col("src").alias("vertex_id")), "vertex_id", name="out")
+    search = Search(spark, _edges(spark, tables), source, work_dir(spark, "bfs"))
+    dist = search.run(max_depth).where(F.col("distance") < max_depth)
+    out_edges = count_by(search.edges.select(F.col("src").alias("vertex_id")), "vertex_id", name="out")
     per_vertex = dist.join(out_edges, "vertex_id", "left")
     return per_vertex.groupBy((F.col("distance") + 1).cast("int").alias("round")).agg(
         F.count(F.lit(1)).alias("frontier_size"), F.coalesce(F.sum("out"), F.lit(0)).cast("bigint").alias("edges_expanded")
@@ -274,7 +275,7 @@ def degrees_of_separation(
 # DuckDB SQL for the search from vertex 1: a recursive walk of up to 10
 # steps, keeping the least distance of each vertex.
 _SEARCH_SQL = (
-    _EDGES_SQL.replace("WITH", "WITH RECURSIVE", 1)
+    ADJACENCY_SQL.replace("WITH", "WITH RECURSIVE", 1)
     + """
 , edges AS (SELECT t[1]::BIGINT AS src, unnest(t[2:])::BIGINT AS dst FROM lines WHERE len(t) > 1)
 , walk(vertex_id, distance) AS (
@@ -321,7 +322,7 @@ def graph_link_reciprocity(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-GRAPH_LINK_RECIPROCITY_SQL = _EDGES_SQL + """
+GRAPH_LINK_RECIPROCITY_SQL = ADJACENCY_SQL + """
 , e AS (SELECT t[1]::BIGINT AS src, unnest(t[2:])::BIGINT AS dst FROM lines WHERE len(t) > 1),
 l AS (SELECT DISTINCT src, dst FROM e WHERE src <> dst)
 SELECT l.src AS vertex_id, count(*) AS out_links, count(r.src) AS reciprocated,
