@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -157,6 +158,19 @@ def test_secrets_on_held_out_findings(spark):
     assert len(held_out) == 100 and right >= 95
 
 
+def test_secret_scan_with_few_or_no_labels(spark):
+    # The tokens are made up for this test.
+    docs = spark.createDataFrame([(1, "token = abcd1234abcd"), (2, "key: zz11zz11zz11"), (3, None)], "doc_id BIGINT, text STRING")
+    # An observed query before leaves a listener in the session, which must not get into the model.
+    seen = Observation()
+    docs.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    labels = {"none": F.lit(None).cast("int"), "one kind": F.lit(0), "both": (F.col("doc_id") == 1).cast("int")}
+    got = {name: {r.doc_id: r.secret for r in secret_scan.scan(docs, label).collect()} for name, label in labels.items()}
+    assert got == {"none": {1: True, 2: True}, "one kind": {1: False, 2: False}, "both": got["both"]}
+    assert got["both"].keys() == {1, 2}
+    assert secret_scan.scan(docs.limit(0), F.lit(1)).count() == 0
+
+
 def test_short_and_odd_secrets_are_candidates():
     # All keys are made up for this test.
     cases = {
