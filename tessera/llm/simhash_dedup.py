@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.documents import boxed, compressed, restored, texts_of, unboxed, word_blocks
+from tessera.llm.documents import parts_for, texts_of, word_blocks
 from tessera.sources import read_table, write_table
 from tessera.storage import work_dir
 
@@ -101,7 +101,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, dense: int =
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     masks = F.posexplode(F.lit(segment_masks(max_bits))).alias("variant", "mask")
-    index = prints.select("fingerprint", masks).select(
+    # There are 64 entries per fingerprint, so even a small table is spread over all tasks first.
+    spread = prints.repartition(parts_for(prints, 0, 1))
+    index = spread.select("fingerprint", masks).select(
         "variant", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest"), "fingerprint"
     )
     entry = ["variant", "rest"]
@@ -142,9 +144,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without their near copies: of each group the least ``doc_id`` stays, columns unchanged."""
-    first = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("kept"))
-    rows = compressed(boxed(docs))
-    return unboxed(restored(rows.join(first, rows.doc_id == first.kept, "left_semi")), docs.columns)
+    copies = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
+    # Copies are few beside the documents, whose texts then need not be sent anywhere.
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
