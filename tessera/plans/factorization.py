@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import checkpointed, top_per_group, with_titles
 from tessera.plans.ratings import latest_per_pair
-from tessera.sources import read_table
+from tessera.sources import read_table, write_table
 from tessera.storage import checkpoint_root, work_dir
 
 INT_MAX = 2**31 - 1
@@ -29,15 +29,18 @@ def labels(spark: SparkSession, tables: str) -> DataFrame:
     return current.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
 
 
-def _dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
-    """``(col, name)``: each distinct value of ``col`` numbered from 0, computed in parallel."""
+def _dense_index(df: DataFrame, col: str, name: str, path: str) -> DataFrame:
+    """``(col, name)``: each distinct value of ``col`` numbered from 0, computed in parallel.
+
+    Stored at ``path``: computed again, distinct values could come in another order.
+    """
     distinct = df.select(col).distinct()
     indexed = distinct.rdd.map(lambda r: r[0]).zipWithIndex().toDF([col, name])
-    return indexed.select(col, F.col(name).cast("int").alias(name))
+    return write_table(indexed.select(col, F.col(name).cast("int").alias(name)), f"{path}/{name}")
 
 
-def _with_int_ids(rated: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """Ratings with ``uid``/``iid`` 32-bit ids, plus the id maps when indexes were needed."""
+def with_int_ids(rated: DataFrame, path: str) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Ratings with ``uid``/``iid`` 32-bit ids, plus the id maps, stored under ``path``, when indexes were needed."""
     bounds = rated.agg(
         F.min("user_id").alias("u0"), F.max("user_id").alias("u1"), F.min("movie_id").alias("i0"), F.max("movie_id").alias("i1")
     ).first()
@@ -45,12 +48,12 @@ def _with_int_ids(rated: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFr
     if bounds.u0 is not None and 0 <= bounds.u0 and bounds.u1 <= INT_MAX:
         out = rated.withColumn("uid", F.col("user_id").cast("int"))
     else:
-        users = _dense_index(rated, "user_id", "uid")
+        users = _dense_index(rated, "user_id", "uid", path)
         out = rated.join(users, "user_id")
     if bounds.i0 is not None and 0 <= bounds.i0 and bounds.i1 <= INT_MAX:
         out = out.withColumn("iid", F.col("movie_id").cast("int"))
     else:
-        items = _dense_index(rated, "movie_id", "iid")
+        items = _dense_index(rated, "movie_id", "iid", path)
         out = out.join(items, "movie_id")
     return out, users, items
 
@@ -80,13 +83,12 @@ def rating_factorization(spark: SparkSession, tables: str, model_path: str | Non
     current rating.  The model is saved at ``model_path``.
     """
     model_path = model_path or work_dir(spark, "rating_model")
-    rated, _, _ = _with_int_ids(labels(spark, tables))
+    rated, _, _ = with_int_ids(labels(spark, tables), work_dir(spark, "rating_ids"))
     rated = checkpointed(rated)
     model = fit(rated)
     model.write().save(model_path)
     scored = ALSModel.load(model_path).transform(rated)
-    out = scored.select("user_id", "movie_id", F.col("prediction").cast("double").alias("prediction"))
-    return out.where(~F.isnan("prediction"))
+    return scored.select("user_id", "movie_id", F.col("prediction").cast("double").alias("prediction"))
 
 
 def factorized_recommendations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -98,7 +100,7 @@ def factorized_recommendations(spark: SparkSession, tables: str, k: int = 10) ->
     The number of groups grows with the logarithm of the largest count, and
     MLlib scores each group's users against the items in blocks.
     """
-    rated, users, items = _with_int_ids(labels(spark, tables))
+    rated, users, items = with_int_ids(labels(spark, tables), work_dir(spark, "rating_ids"))
     rated = checkpointed(rated)
     model = fit(rated)
     per_user = rated.groupBy("uid").agg(F.count(F.lit(1)).alias("n_rated"))
