@@ -9,7 +9,7 @@ compressed Arrow tables, one row per bucket and batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -110,23 +110,26 @@ def send_runs(
     cut: Callable[[int, bytes], Iterator[tuple]],
     combine: Callable[[pa.Table], tuple[pa.Table, pa.Table]],
     buckets: int,
+    columns: pa.Schema = RUNS,
+    unsent: Sequence[str] = (),
 ) -> DataFrame:
     """``(bucket, runs, spans)``: the runs of all documents, packed per bucket and batch.
 
-    ``cut`` gives the rows of ``RUNS`` for one document.  ``combine`` settles
+    ``cut`` gives the rows of ``columns`` for one document, those of ``RUNS``
+    first; ``unsent`` names columns that the receiver can tell by itself.  ``combine`` settles
     what one batch can tell by itself: it returns the runs still to be
     compared and the spans already known to repeat, so a passage that many
     documents share is sent once per batch, not once per document.
     """
 
     def flush(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), RUNS.types)], schema=RUNS)
+        table = pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), columns.types)], schema=columns)
         left, known = combine(table)
         settled = pack(known) if len(known) else None
         found = list(by_bucket(left, buckets)) if len(left) else []
         for b, part in found:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([b], pa.int64()), pa.array([pack(part)], pa.binary()), pa.array([settled], pa.binary())],
+                [pa.array([b], pa.int64()), pa.array([pack(part.drop_columns([*unsent]))], pa.binary()), pa.array([settled], pa.binary())],
                 ["bucket", "runs", "spans"],
             )
             settled = None

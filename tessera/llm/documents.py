@@ -93,19 +93,6 @@ def original_texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     return (decompress(t) if t else b"" for t in texts_of(batch))
 
 
-def restored(rows: DataFrame) -> DataFrame:
-    """``boxed`` rows from ``compressed`` ones."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t if small.is_valid else None for t, small in zip(original_texts(batch), batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), text_column(texts), batch.column("others")], ["doc_id", "text", "others"]
-            )
-
-    return rows.mapInArrow(run, beside_others("doc_id BIGINT, text STRING", rows))
-
-
 def text_column(texts: Sequence[bytes | None]) -> pa.Array:
     """UTF-8 bytes as a text column."""
     return pa.array(texts, pa.binary()).cast(pa.string())

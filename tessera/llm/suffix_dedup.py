@@ -5,6 +5,9 @@ than that: a radix sort takes eight bytes at a time, most significant first,
 and after each pass drops every suffix that is alone with its prefix.  Groups
 left after the last pass are exactly the repeated strings.  The distributed
 first pass deals suffixes out by their minimiser (see ``anchored``).
+
+A string also shares the bytes just before or just after its minimiser with
+its copies.  Runs that have neither in common with another run are dropped before any sorting.
 """
 
 from __future__ import annotations
@@ -17,25 +20,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import anchored
-from tessera.llm.anchored import runs_of, shared_keys, spans_table
+from tessera.llm.anchored import MIX, RUNS, RangeHash, least_of, runs_of, shared_keys, spans_table
 from tessera.llm.documents import BLOCK_BYTES, beside_others, boxed, original_texts, parts_for, text_bytes
 from tessera.sources import read_table
 
 WINDOW_BYTES = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 10
 DIGIT = 8
 # Bytes that the runs of a text have, as a multiple of the text.
 OVERLAP = 3.6
+# The place of a run's minimiser takes a byte, where the minimiser itself would take more than its text.
+PLACED_RUNS = RUNS.append(pa.field("anchor", pa.uint16()))
 
 
 def byte_runs(doc_id: int, text: bytes, window: int, anchor: int) -> Iterator[tuple]:
-    """Runs of byte windows of one text: ``(key, doc_id, first byte, windows, bytes)``."""
+    """Runs of byte windows of one text: ``(key, doc_id, first byte, windows, bytes, place of the minimiser)``."""
     for at in range(0, max(1, len(text) - window + 1), BLOCK_BYTES):
         block = text[at : at + BLOCK_BYTES + window - 1]
         places = np.arange(len(block) + 1)
         keys, first, after = runs_of(block, places[:-1], places[1:], window, anchor)
-        for key, f, a in zip(keys.tolist(), first.tolist(), after.tolist()):
-            yield key, doc_id, at + f, a - f, block[f : a + window - 1]
+        where = anchor_places(block, first, after, window, anchor)
+        for key, f, a, p in zip(keys.tolist(), first.tolist(), after.tolist(), where.tolist()):
+            yield key, doc_id, at + f, a - f, block[f : a + window - 1], p
+
+
+def anchor_places(block: bytes, first: np.ndarray, after: np.ndarray, window: int, anchor: int) -> np.ndarray:
+    """Where in each run its minimiser starts, all windows of the run included."""
+    place = after - 1 - first
+    if not len(first):
+        return place
+    starts = np.arange(len(block) - anchor + 1)
+    hashed = RangeHash(np.frombuffer(block, np.uint8))(starts, starts + anchor)
+    least = least_of(hashed, window - anchor + 1)[first]
+    open_ = np.flatnonzero(hashed[first + place] != least)
+    while len(open_):
+        place[open_] += 1
+        open_ = open_[hashed[first[open_] + place[open_]] != least[open_]]
+    return place
+
+
+def _digits(data: bytes) -> np.ndarray:
+    """The eight bytes from every place of ``data`` on, as a number."""
+    return np.ndarray((max(0, len(data) - DIGIT + 1),), "<u8", data, 0, (1,))
+
+
+def _hash_at(digits: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each start on."""
+    out = np.zeros(len(start), np.uint64)
+    for offset in [*range(0, size - DIGIT, DIGIT), size - DIGIT]:
+        out = (out ^ digits[start + offset]) * MIX
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def _shared(x: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(x, kind="stable")
+    same = x[order][1:] == x[order][:-1]
+    found = np.zeros(len(x), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
+def with_partners(table: pa.Table, window: int, anchor: int) -> pa.Table:
+    """The runs that may share a window with another run, with the ``key`` of their minimiser.
+
+    A window has ``window - anchor`` bytes beside the minimiser, so at least
+    half of them lie before it or at least half behind it.  Equal windows agree in those.
+    """
+    runs = table["run"].to_pylist()
+    digits = _digits(b"".join(runs))
+    size = table["windows"].to_numpy() + window - 1
+    place = table["anchor"].to_numpy().astype(np.int64)
+    at = np.cumsum(size) - size + place
+    beside = (window - anchor) // 2
+    partner = np.zeros(len(at), bool)
+    for reaches, start in ((place >= beside, at - beside), (size - place - anchor >= beside, at)):
+        rows = np.flatnonzero(reaches)
+        partner[rows] |= _shared(_hash_at(digits, start[rows], anchor + beside))
+    rows = np.flatnonzero(partner)
+    return table.take(pa.array(rows)).append_column("key", pa.array(_hash_at(digits, at[rows], anchor)))
 
 
 def settle(table: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
@@ -55,7 +119,7 @@ def later_copies(data: bytes, at: np.ndarray, label: np.ndarray, doc: np.ndarray
     Suffixes begin at ``at`` in ``data``; only those with the same ``label``
     are compared.
     """
-    digits = np.ndarray((len(data) - DIGIT + 1,), "<u8", data, 0, (1,))
+    digits = _digits(data)
     live, label = np.arange(len(at)), label.copy()
     passes = [*range(0, window - DIGIT, DIGIT), window - DIGIT]
     for offset in passes:
@@ -76,9 +140,9 @@ def later_copies(data: bytes, at: np.ndarray, label: np.ndarray, doc: np.ndarray
     return live[doc[live] > least]
 
 
-def repeats(table: pa.Table, window: int) -> pa.Table:
+def repeats(table: pa.Table, window: int, anchor: int) -> pa.Table:
     """The bytes of one bucket's runs that lie in a window which a lesser document holds."""
-    table, known = settle(shared_keys(table), window)
+    table, known = settle(with_partners(table, window, anchor), window)
     table = shared_keys(table)
     if not len(table):
         return known
@@ -107,12 +171,13 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES, anchor:
     """
     if window < DIGIT:
         raise ValueError(f"window must be at least {DIGIT} bytes")
-    anchor = min(anchor, window)
+    anchor = max(min(anchor, window), DIGIT)
     buckets = parts_for(docs, OVERLAP * text_bytes(docs), anchored.BUCKET_BYTES)
     sent = anchored.send_runs(
-        docs, lambda d, t: byte_runs(d, t, window, anchor), lambda table: settle(table, window), buckets
+        docs, lambda d, t: byte_runs(d, t, window, anchor), lambda table: settle(table, window), buckets,
+        columns=PLACED_RUNS, unsent=["key"],
     )
-    spans = anchored.repeated_spans(sent, lambda table: repeats(table, window))
+    spans = anchored.repeated_spans(sent, lambda table: repeats(table, window, anchor))
     rows = anchored.with_spans(boxed(docs), spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
