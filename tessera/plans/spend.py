@@ -62,13 +62,17 @@ FROM spend_lines GROUP BY receipt_id
 def spend_lines_load(spark: SparkSession, spend_csv: str, out: str | None = None) -> DataFrame:
     """Load purchase-line CSV with the declared schema and quarantine incomplete lines.
 
-    A line with a missing or unreadable field (read as NULL) is rejected with
-    the name of the first empty field as its reason.  Accepted lines are
-    written to ``<out>/verdict=accepted`` and returned; rejected ones go to
+    A line with an unreadable field is rejected with its raw text in
+    ``_corrupt_record``, one with a missing field with the name of the first
+    such field as its reason.  Accepted lines are written to
+    ``<out>/verdict=accepted`` and returned; rejected ones go to
     ``<out>/verdict=rejected``.  Each input line lands in exactly one part.
     """
     out = out or work_dir(spark, "spend_lines_load")
-    lines = read_csv(spark, spend_csv, SPEND_SCHEMA)
-    checks = [(f"missing {c}", F.col(c).isNotNull()) for c in ("customer_id", "receipt_id", "amount")]
+    # The reader keeps the text of lines that do not fit the schema in this column.
+    lines = read_csv(spark, spend_csv, f"{SPEND_SCHEMA}, _corrupt_record STRING")
+    present = {c: F.col(c).isNotNull() for c in ("customer_id", "receipt_id", "amount")}
+    complete = present["customer_id"] & present["receipt_id"] & present["amount"]
+    checks = [("unreadable field", complete | F.col("_corrupt_record").isNull()), *((f"missing {c}", there) for c, there in present.items())]
     accepted, _ = split_valid(lines, checks, out)
-    return accepted
+    return accepted.drop("_corrupt_record")
