@@ -1,10 +1,12 @@
-"""Finding licences in texts through a positional index of their rarest words.
-
-Each licence template is known by its words of highest inverse document
-frequency and their positions.  A text is looked up by those words only; the
-hits of one template that agree on where the template would start support each
-other, and the template's mandatory phrases are verified at the end.  Plain
-phrases that name a licence are labelled as well.
+"""Finding licences in texts through a positional index of rare licence words.
+
+All words of the licence notices are indexed with their positions.  For every
+notice whose key phrases a text holds, the text's rarest words of that notice
+are looked up: words that agree on where the notice would start support each
+other.  A notice is found if most of them do and its key phrases stand in
+place too.  Since the words looked up are those the text holds, a notice with
+some words changed is still found.  Plain phrases that name a licence are
+labelled as well.
 """
 
 from __future__ import annotations
@@ -13,30 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.documents import plain_words
+from tessera.llm.license_notices import NOTICES
 from tessera.sources import read_table, write_table
 from tessera.storage import work_dir
 
 # Phrase -> label, wherever the words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Licence notices: label, wording, phrases that must be present.
-TEMPLATES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", ["apache license version 2 0"]),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ["source and binary forms"]),
-    ("cc-by-4.0", "licensed under cc by 4 0", ["cc by 4 0"]),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", ["cc by nc 4 0"]),
-    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", ["cc by sa 4 0"]),
-    ("gpl-2.0", "licensed under the gnu general public license version 2", ["general public license version 2"]),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", ["general public license version 3"]),
-    ("mit", "released under the mit license", ["mit license"]),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ["hereby granted free of charge"]),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license v 2 0"]),
-]
-RARE_WORDS = 4
-MIN_SHARE = 0.75
-
-
-def _padded(words: str) -> Column:
+LOOKUPS = 12  # words looked up per text and notice
+MIN_SHARE = 0.7  # of a notice's words that a text holds, and of those looked up that stand in place
+SLACK = 8  # words by which inserted or missing words may shift a part of a notice
+
+
+def _padded(words: Column | str) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
@@ -45,9 +36,19 @@ def _n_words(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("bigint")
 
 
-def phrase_places(words: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, and how often and where the phrases stand in ``words``."""
-    line = words.select("doc_id", F.size("words").cast("bigint").alias("n_words"), _padded("words").alias("line"))
+def split_texts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, words, line)``: each text's words, and the same joined by single spaces.
+
+    Exploding an array of one element makes Spark split a text once, however
+    many later expressions use its words.
+    """
+    once = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.explode(F.array(plain_words(F.col("text")))).alias("words"))
+    return once.select("doc_id", "words", F.explode(F.array(_padded("words"))).alias("line"))
+
+
+def phrase_places(texts: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``n_words``, how often and where the phrases stand in ``split_texts``, and the columns ``more``."""
+    n_words = F.size("words").cast("bigint")
     counts, firsts, lasts, labels = [], [], [], []
     for phrase, label in PHRASES.items():
         has = F.col("line").contains(f" {phrase} ")
@@ -55,67 +56,92 @@ def phrase_places(words: DataFrame) -> DataFrame:
         after = F.substring_index("line", f" {phrase} ", -1)
         counts.append(F.when(has, F.regexp_count("line", F.lit(f"(?<= ){phrase}(?= )"))).otherwise(0))
         firsts.append(F.when(has, _n_words(before)))
-        lasts.append(F.when(has, F.col("n_words") - _n_words(after) - len(phrase.split())))
+        lasts.append(F.when(has, n_words - _n_words(after) - len(phrase.split())))
         labels.append(F.when(has, F.lit(label)))
-    return line.select(
-        "doc_id", "n_words", sum(counts[1:], counts[0]).cast("bigint").alias("n_base"),
+    return texts.select(
+        "doc_id", n_words.alias("n_words"), sum(counts[1:], counts[0]).cast("bigint").alias("n_base"),
         F.least(*firsts).alias("first_word"), F.greatest(*lasts).alias("last_word"),
-        F.array_compact(F.array(*labels)).alias("base"),
+        F.array_compact(F.array(*labels)).alias("base"), *more,
     )
 
 
-def rare_word_index(words: DataFrame, rare: int = RARE_WORDS) -> DataFrame:
-    """``(word, template, label, at, of, phrases)``: each template's ``rare`` words found in the fewest documents.
+def standard_notices(spark: SparkSession) -> DataFrame:
+    """``(label, notice, phrases)``: the usual notices of common licences."""
+    return spark.createDataFrame(NOTICES, "label STRING, notice STRING, phrases ARRAY<STRING>")
 
-    Document frequencies are counted over all documents, for template words only.
-    """
-    spark = words.sparkSession
-    rows = [(i, label, text.split(), keys) for i, (label, text, keys) in enumerate(TEMPLATES)]
-    templates = spark.createDataFrame(rows, "template INT, label STRING, words ARRAY<STRING>, phrases ARRAY<STRING>")
-    vocabulary = sorted({w for row in rows for w in row[2]})
-    held = words.select(F.explode(F.array_intersect("words", F.lit(vocabulary))).alias("word"))
-    frequency = held.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
-    postings = templates.select("template", "label", "phrases", F.posexplode("words").alias("at", "word"))
-    ranked = postings.join(frequency, "word", "left").groupBy("template", "label", "phrases").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct(F.coalesce("n_docs", F.lit(0)).alias("n"), "word", "at"))), 1, rare).alias("top")
-    )
-    return ranked.select("template", "label", "phrases", F.size("top").alias("of"), F.explode("top").alias("t")).select(
-        "template", "label", "phrases", "of", F.col("t.word").alias("word"), F.col("t.at").alias("at")
-    )
 
+def notice_matches(texts: DataFrame, notices: list, n_docs: dict[str, int]) -> DataFrame:
+    """``(doc_id, found, score)``: the labels of the notices in ``split_texts``, and the best share of words in place.
 
-def template_matches(words: DataFrame, index: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``(doc_id, found, score)``: the labels whose rare words stand at the right distances, with their phrases."""
-    rare = [r.word for r in index.select("word").distinct().collect()]  # a few words per template
-    texts = words.where(F.arrays_overlap("words", F.lit(rare)))
-    hits = texts.select("doc_id", F.posexplode("words").alias("place", "word")).where(F.col("word").isin(rare))
-    starts = hits.join(F.broadcast(index), "word").groupBy(
-        "doc_id", "template", "label", "of", "phrases", (F.col("place") - F.col("at")).alias("start")
-    ).agg((F.count(F.lit(1)) / F.first("of")).alias("share")).where(F.col("share") >= min_share)
-    best = starts.groupBy("doc_id", "template", "label", "phrases").agg(F.max("share").alias("share"))
-    checked = best.join(texts.select("doc_id", _padded("words").alias("line")), "doc_id").where(
-        F.forall("phrases", lambda p: F.contains(F.col("line"), F.concat(F.lit(" "), p, F.lit(" "))))
+    ``notices`` are rows of ``(label, words, phrases)``, the phrases as words;
+    ``n_docs`` says how many documents hold a word.
+    """
+    postings, known = [], []
+    for number, notice in enumerate(notices):
+        rarest = sorted(set(notice.words), key=lambda w: (n_docs.get(w, 0), w))
+        keys = {w for phrase in notice.phrases for w in phrase}
+        postings += [(number, notice.label, len(keys), word, at, word in keys) for at, word in enumerate(notice.words)]
+        known.append(F.struct(
+            F.lit(number).alias("notice"), F.split(F.lit(" ".join(rarest)), " ").alias("words"),
+            F.array(*[F.lit(f" {' '.join(phrase)} ") for phrase in notice.phrases]).cast("array<string>").alias("phrases"),
+            F.lit(MIN_SHARE * len(rarest)).alias("least"),
+        ))
+    index = texts.sparkSession.createDataFrame(
+        postings, "notice INT, label STRING, n_keys INT, word STRING, at INT, is_key BOOLEAN"
     )
-    return checked.groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("share").alias("score"))
+    named = F.filter(F.array(*known), lambda n: F.forall(n.phrases, lambda p: F.contains(F.col("line"), p)))
+    candidates = texts.select("doc_id", "words", F.explode(F.array(named)).alias("named")).where(F.size("named") > 0)
+    held = F.transform("named", lambda n: F.struct(n.notice.alias("notice"), F.array_intersect(n.words, F.col("words")).alias("held"), n.least.alias("least")))
+    enough = F.filter(held, lambda n: F.size(n.held) >= n.least)
+    lookups = F.map_from_entries(F.transform(enough, lambda n: F.struct(n.notice, F.slice(n.held, 1, LOOKUPS))))
+    chosen = candidates.select("doc_id", "words", F.explode(F.array(lookups)).alias("lookups")).where(F.size("lookups") > 0)
+
+    places = chosen.select("doc_id", "lookups", F.posexplode("words").alias("place", "word"))
+    wanted = F.element_at("lookups", F.col("notice"))
+    hits = places.join(F.broadcast(index), "word").select(
+        "doc_id", "notice", "label", "n_keys", "word", "is_key", F.size(wanted).alias("of"),
+        F.array_contains(wanted, F.col("word")).alias("is_rare"), (F.col("place") - F.col("at")).alias("start"),
+    ).where(F.col("is_rare") | (F.col("is_key") & F.col("of").isNotNull() & (F.col("of") > 0)))
+    # Overlapping ranges: starts at most SLACK apart share at least one of them.
+    width = 2 * SLACK
+    ranges = F.array(F.floor(F.col("start") / width) * 2, F.floor((F.col("start") + SLACK) / width) * 2 + 1)
+    in_place = hits.withColumn("range", F.explode(ranges)).groupBy("doc_id", "notice", "label", "n_keys", "of", "range").agg(
+        (F.size(F.collect_set(F.when(F.col("is_rare"), F.col("word")))) / F.col("of")).alias("share"),
+        F.size(F.collect_set(F.when(F.col("is_key"), F.col("word")))).alias("keys"),
+    )
+    good = in_place.where((F.col("share") >= MIN_SHARE) & (F.col("keys") == F.col("n_keys")))
+    return good.groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("share").alias("score"))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """Every document with the licences it names.
 
+    ``notices`` is a table ``(label, notice, phrases)`` of licence wordings
+    with their key phrases, by default ``standard_notices``; it is held in
+    memory and sent to all tasks, so it should stay below some thousand rows.
+
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of licence phrases),
     ``first_word`` and ``last_word`` (least and greatest start, NULL for
-    none), ``base_labels``, ``labels`` (templates included; both sorted and
+    none), ``base_labels``, ``labels`` (notices included; both sorted and
     comma-joined, empty for none) and ``score``: the best share of a
-    template's rare words in place, 0.5 for a phrase alone, 0 for nothing.
+    notice's rare words in place, 0.5 for a phrase alone, 0 for nothing.
     NULL texts have no words.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), plain_words(F.col("text")).alias("words"))
-    index = write_table(rare_word_index(rows), work_dir(docs.sparkSession, "license-index"))
-    matches = template_matches(rows, index).withColumnRenamed("doc_id", "match_id")
-    base = phrase_places(rows)
+    spark = docs.sparkSession
+    wordings = (standard_notices(spark) if notices is None else notices).select(
+        "label", plain_words(F.col("notice")).alias("words"), F.transform("phrases", plain_words).alias("phrases")
+    ).where(F.size("words") > 0).collect()
+    vocabulary = F.split(F.lit(" ".join(sorted({w for n in wordings for w in n.words}))), " ")
+
+    texts = split_texts(docs)
+    licence_words = F.array_intersect(vocabulary, F.col("words")).alias("licence_words")
+    base = write_table(phrase_places(texts, licence_words), work_dir(spark, "licence-phrases"))
+    held = base.select(F.explode("licence_words").alias("word")).groupBy("word").count()
+    matches = notice_matches(texts, wordings, {r["word"]: r["count"] for r in held.collect()})
+
     found = F.coalesce("found", F.array().cast("array<string>"))
     phrase_only = F.when(F.col("n_base") > 0, 0.5).otherwise(0.0)
-    return base.join(matches, F.col("doc_id") == F.col("match_id"), "left").select(
+    return base.join(matches.withColumnRenamed("doc_id", "match_id"), F.col("doc_id") == F.col("match_id"), "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct("base")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base", found)), ",").alias("labels"),
