@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import ascii_tokens, is_alpha, strip_non_ascii, unicode_tokens
 from tessera.operators import count_by, top_k
-from tessera.sources import read_lines, read_table
+from tessera.sources import read_lines, read_table, write_table
+from tessera.storage import work_dir
 
 
 def ascii_word_counts(lines: DataFrame, col: str = "value", keep_empty: bool = False) -> DataFrame:
@@ -51,6 +52,39 @@ def word_count_alpha(spark: SparkSession, tables: str) -> DataFrame:
     return labelled.where(is_alpha("label"))
 
 
+def phrases(lines: DataFrame, path: str, col: str = "value") -> DataFrame:
+    """``(first_word, second_word, n, lift)``: words that follow each other more often than chance would have it.
+
+    ``lift`` is how many times more often.  Pairs are counted within lines and
+    stored at ``path`` once; the totals per word come from those counts.
+    """
+    # Exploding an array of one element makes Spark split each line once.
+    words = lines.select(F.explode(F.array(ascii_tokens(col))).alias("words")).where(F.size("words") > 1)
+    after = F.slice("words", 2, F.size("words") - 1)
+    pairs = words.select(F.inline(F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first_word"), after.alias("second_word"))))
+    counts = write_table(count_by(pairs.toDF("first_word", "second_word"), "first_word", "second_word"), path)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("n_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("n_second"))
+    n, n_first, n_second = (F.col(c).cast("decimal(19,0)") for c in ("n", "n_first", "n_second"))
+    likely = counts.join(firsts, "first_word").join(seconds, "second_word").where(n * F.lit(total).cast("decimal(19,0)") > n_first * n_second)
+    lift = F.col("n") / F.col("n_first") * F.lit(float(total)) / F.col("n_second")
+    return likely.select("first_word", "second_word", "n", lift.alias("lift"))
+
+
+def word_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Set phrases of the prose: pairs of words that stand side by side unusually often."""
+    return phrases(read_table(spark, tables, "book_lines"), work_dir(spark, "phrases"))
+
+
+WORD_PHRASES_SQL = """
+WITH l AS (SELECT list_filter(regexp_split_to_array(value, '[^A-Za-z0-9_]+'), lambda x: x <> '') AS w FROM book_lines),
+p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM l WHERE len(w) > 1),
+c AS (SELECT lower(p[1]) AS first_word, lower(p[2]) AS second_word, count(*) AS n FROM p GROUP BY ALL),
+s AS (SELECT *, sum(n) OVER (PARTITION BY first_word) AS f, sum(n) OVER (PARTITION BY second_word) AS s, sum(n) OVER () AS t FROM c)
+SELECT first_word, second_word, n, n * t / (f * s) AS lift FROM s WHERE n * t > f * s
+"""
+
 # DuckDB word splitting: the same character classes as the Spark tokenizers.
 ASCII_WORDS_SQL = """
 SELECT lower(w) AS word, count(*) AS n
