@@ -3,8 +3,9 @@
 Windows as long as a benchmark item are compared with the item: first by
 SimHash fingerprint through a multi-index of 8-bit blocks, which finds every
 item within the radius, then exactly by weighted similarity of their five-word
-shingles.  Windows are cut at every start from which they hold a shingle of
-some item; all others have similarity zero.
+shingles.  Windows are cut at every start from which they hold one of an
+item's rarest shingles, of which a similar window can't lack all.  A phrase
+that many items or documents share therefore opens no windows.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ BLOCKS = 8
 RADIUS = 23
 
 
-def shingle_hashes(words: str, step: int = 1, size: int = SHINGLE_WORDS) -> Column:
-    """``(at, h)`` of every ``step``-th run of ``size`` words of the array column ``words``."""
+def shingle_hashes(words: str, size: int = SHINGLE_WORDS) -> Column:
+    """``(at, h)`` of every run of ``size`` words of the array column ``words``."""
     parts = ", ".join(f"get({words}, p + {i})" for i in range(size))
     last = f"size({words}) - {size}"
     return F.expr(
-        f"if({last} < 0, array(), transform(sequence(0, greatest({last}, 0), {step}), "
+        f"if({last} < 0, array(), transform(sequence(0, greatest({last}, 0)), "
         f"p -> named_struct('at', p, 'h', xxhash64({parts}))))"
     ).cast("array<struct<at: int, h: bigint>>")
 
@@ -68,15 +69,35 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     return hashed.select("*", F.expr(FINGERPRINT).alias("fingerprint")).distinct()
 
 
-def seed_step(items: DataFrame) -> int:
-    """How many positions apart shingles may be looked up without missing a similar window.
+def rarest_shingles(items: DataFrame, held: DataFrame) -> DataFrame:
+    """``(size, h)``: of every item the shingles found least often in the documents, as many as needed.
 
-    A window of ``n`` shingles with similarity 0.8 lacks at most ``n / 9`` of
-    them, so it has a run of common ones at least this long.
+    ``held`` has one row ``h`` per place of an item's shingle in a document.
+    A window as long as an item of ``n`` shingles and with similarity 0.8 lacks
+    at most ``n / 9`` of them, so it holds one of any ``n / 9 + 1``.
     """
-    n = F.size("hashes")
-    lost = F.floor(n / 9)
-    return int(items.agg(F.min(F.floor((n - lost) / (lost + 1)))).first()[0] or 1)
+    places = held.groupBy("h").agg(F.count(F.lit(1)).alias("n_places"))
+    each = items.select("item_id", "size", "hashes", F.explode("hashes").alias("h")).join(places, "h", "left")
+    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("n_places", F.lit(0)).alias("n_places"), "h")))
+    return each.groupBy("item_id", "size", "hashes").agg(ranked.alias("ranked")).select(
+        "size", F.explode(F.slice("ranked", 1, (F.floor(F.size("hashes") / 9) + 1).cast("int"))["h"]).alias("h")
+    ).distinct()
+
+
+def window_ranges(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, size, low, high)``: the starts of all windows in ``rows (doc_id, words)`` that may be similar to an item."""
+    spark = rows.sparkSession
+    known = items.select(F.explode("hashes").alias("h")).distinct()
+    found = rows.select("doc_id", F.size("words").alias("n"), F.explode(shingle_hashes("words")).alias("s"))
+    found = found.select("doc_id", "n", F.col("s.at").alias("at"), F.col("s.h").alias("h")).join(known, "h")
+    found = write_table(found, work_dir(spark, "benchmark-shingles"))
+    found = found.join(rarest_shingles(items, found), "h")
+    # An item's parts may have changed order, so a shingle's place in the item does not tell where the window starts.
+    high = F.greatest(F.lit(0), F.least(F.col("at"), F.col("n") - F.col("size")))
+    low = F.greatest(F.lit(0), F.col("at") + SHINGLE_WORDS - F.col("size"))
+    before = F.lag("high", 1, -1).over(Window.partitionBy("doc_id", "size").orderBy("at"))
+    ranges = found.select("doc_id", "size", "at", low.alias("low"), high.alias("high"))
+    return ranges.select("doc_id", "size", F.greatest("low", before + 1).alias("low"), "high").where("low <= high")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -90,15 +111,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     items = write_table(benchmark_items(benchmark), work_dir(spark, "benchmark-items"))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), plain_words(F.col("text")).alias("words"))
 
-    seeds = items.select("size", F.explode("hashes").alias("h")).distinct()
-    found = rows.select("doc_id", F.size("words").alias("n"), F.explode(shingle_hashes("words", seed_step(items))).alias("s"))
-    found = found.select("doc_id", "n", F.col("s.at").alias("at"), F.col("s.h").alias("h")).join(seeds, "h")
-    # An item's parts may have changed order, so a shingle's place in the item does not tell where the window starts.
-    high = F.greatest(F.lit(0), F.least(F.col("at"), F.col("n") - F.col("size")))
-    low = F.greatest(F.lit(0), F.col("at") + SHINGLE_WORDS - F.col("size"))
-    before = F.lag("high", 1, -1).over(Window.partitionBy("doc_id", "size").orderBy("at"))
-    ranges = found.select("doc_id", "size", "at", low.alias("low"), high.alias("high"))
-    ranges = ranges.select("doc_id", "size", F.greatest("low", before + 1).alias("low"), "high").where("low <= high")
+    ranges = window_ranges(rows, items)
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("size", "low", "high")).alias("ranges"))
     ranges = write_table(ranges, work_dir(spark, "benchmark-windows"))
 
