@@ -24,12 +24,12 @@ BLOCKS = 8
 RADIUS = 23
 
 
-def shingle_hashes(words: str, size: int = SHINGLE_WORDS) -> Column:
-    """``(at, h)`` of every run of ``size`` words of the array column ``words``."""
+def shingle_hashes(words: str, step: int = 1, size: int = SHINGLE_WORDS) -> Column:
+    """``(at, h)`` of every ``step``-th run of ``size`` words of the array column ``words``."""
     parts = ", ".join(f"get({words}, p + {i})" for i in range(size))
     last = f"size({words}) - {size}"
     return F.expr(
-        f"if({last} < 0, array(), transform(sequence(0, greatest({last}, 0)), "
+        f"if({last} < 0, array(), transform(sequence(0, greatest({last}, 0), {step}), "
         f"p -> named_struct('at', p, 'h', xxhash64({parts}))))"
     ).cast("array<struct<at: int, h: bigint>>")
 
@@ -69,6 +69,17 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     return hashed.select("*", F.expr(FINGERPRINT).alias("fingerprint")).distinct()
 
 
+def seed_step(items: DataFrame) -> int:
+    """How many positions apart shingles may be looked up without missing a document with a similar window.
+
+    A window of ``n`` shingles with similarity 0.8 lacks at most ``n / 9`` of
+    them, so it has a run of common ones at least this long.
+    """
+    n = F.size("hashes")
+    lost = F.floor(n / 9)
+    return int(items.agg(F.min(F.floor((n - lost) / (lost + 1)))).first()[0] or 1)
+
+
 def rarest_shingles(items: DataFrame, held: DataFrame) -> DataFrame:
     """``(size, h)``: of every item the shingles found least often in the documents, as many as needed.
 
@@ -84,13 +95,22 @@ def rarest_shingles(items: DataFrame, held: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def window_ranges(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """``(doc_id, size, low, high)``: the starts of all windows in ``rows (doc_id, words)`` that may be similar to an item."""
-    spark = rows.sparkSession
+def window_ranges(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, size, low, high)``: the starts of all windows in ``docs (doc_id, text)`` that may be similar to an item.
+
+    A look at every ``seed_step``-th shingle first tells which documents
+    need all of theirs hashed.
+    """
+    spark = docs.sparkSession
     known = items.select(F.explode("hashes").alias("h")).distinct()
-    found = rows.select("doc_id", F.size("words").alias("n"), F.explode(shingle_hashes("words")).alias("s"))
-    found = found.select("doc_id", "n", F.col("s.at").alias("at"), F.col("s.h").alias("h")).join(known, "h")
-    found = write_table(found, work_dir(spark, "benchmark-shingles"))
+
+    def held(texts: DataFrame, step: int) -> DataFrame:
+        words = texts.select("doc_id", plain_words(F.col("text")).alias("words"))
+        places = words.select("doc_id", F.size("words").alias("n"), F.explode(shingle_hashes("words", step)).alias("s"))
+        return places.select("doc_id", "n", F.col("s.at").alias("at"), F.col("s.h").alias("h")).join(known, "h")
+
+    touched = write_table(held(docs, seed_step(items)).select("doc_id").distinct(), work_dir(spark, "benchmark-documents"))
+    found = write_table(held(docs.join(touched, "doc_id", "left_semi"), 1), work_dir(spark, "benchmark-shingles"))
     found = found.join(rarest_shingles(items, found), "h")
     # An item's parts may have changed order, so a shingle's place in the item does not tell where the window starts.
     high = F.greatest(F.lit(0), F.least(F.col("at"), F.col("n") - F.col("size")))
@@ -109,13 +129,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     """
     spark = docs.sparkSession
     items = write_table(benchmark_items(benchmark), work_dir(spark, "benchmark-items"))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), plain_words(F.col("text")).alias("words"))
-
-    ranges = window_ranges(rows, items)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    ranges = window_ranges(texts, items)
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("size", "low", "high")).alias("ranges"))
     ranges = write_table(ranges, work_dir(spark, "benchmark-windows"))
 
-    held = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(ranges, "doc_id")
+    held = texts.join(ranges, "doc_id")
     held = held.select("doc_id", "ranges", plain_words(F.col("text")).alias("words"))
     held = held.select("doc_id", "ranges", shingle_hashes("words").getField("h").alias("all"))
     windows = held.select("doc_id", F.expr(f"inline({PARTS})")).select("doc_id", "size", F.expr(f"inline({WINDOWS})"))

@@ -87,8 +87,7 @@ def test_phrases_shared_by_many_items_open_no_windows(spark):
     texts = [f"{_text(rng, 90)} {phrase} {_text(rng, 90)}" for _ in range(20)] + [f"{_text(rng, 50)} {items[7]} {_text(rng, 50)}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
     bench = spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")
-    words = docs.select("doc_id", decontamination.plain_words(F.col("text")).alias("words"))
-    ranges = decontamination.window_ranges(words, decontamination.benchmark_items(bench))
+    ranges = decontamination.window_ranges(docs, decontamination.benchmark_items(bench))
     assert {(r.doc_id, r["size"]) for r in ranges.collect()} == {(20, 43)}
     assert [(r.doc_id, r.item_id, r.start) for r in decontamination.contaminated(docs, bench).collect()] == [(20, 7, 50)]
 
