@@ -90,13 +90,12 @@ def flips(radius: int) -> list[int]:
     return [_signed(m) for m in sorted(found)]
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE) -> DataFrame:
-    """Links ``(a, b)`` that connect all different fingerprints within ``max_bits`` bits of each other.
+def shared_entries(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(variant, rest, fingerprint, n)``: the index entries that ``n`` > 1 fingerprints share.
 
-    ``prints`` has one row per different ``fingerprint``.  ``max_bits`` is
-    even.  Every pair within reach is linked directly or, in dense groups,
-    through the least fingerprint around a common neighbour, all of which are
-    within ``max_bits`` of each other.
+    Spark judges the index by the size of ``prints``, which is 64 times
+    smaller, and would collect it on the driver to broadcast it.  The joins of
+    index entries therefore ask for a merge join.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
@@ -106,9 +105,20 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, dense: int =
     index = spread.select("fingerprint", masks).select(
         "variant", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest"), "fingerprint"
     )
+    shared = index.groupBy("variant", "rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return index.join(shared.hint("merge"), ["variant", "rest"])
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE) -> DataFrame:
+    """Links ``(a, b)`` that connect all different fingerprints within ``max_bits`` bits of each other.
+
+    ``prints`` has one row per different ``fingerprint``.  ``max_bits`` is
+    even.  Every pair within reach is linked directly or, in dense groups,
+    through the least fingerprint around a common neighbour, all of which are
+    within ``max_bits`` of each other.
+    """
+    members = write_table(shared_entries(prints, max_bits), work_dir(prints.sparkSession, "simhash-index"))
     entry = ["variant", "rest"]
-    shared = index.groupBy(*entry).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = write_table(index.join(shared, entry), work_dir(prints.sparkSession, "simhash-index"))
 
     few = members.where(F.col("n") <= dense).drop("n")
     one, two = few.withColumnRenamed("fingerprint", "a"), few.withColumnRenamed("fingerprint", "b")

@@ -129,3 +129,9 @@ def test_stages_keep_the_columns(spark):
     assert single.columns == docs.columns
     assert {(1, text, 36, "x"), (3, None, None, "y")} <= {tuple(r) for r in single.collect()}
     assert quality.passing(docs).columns == docs.columns
+
+
+def test_index_entries_are_never_broadcast(spark, capsys):
+    prints = spark.range(500).select((F.col("id") * 3).alias("fingerprint"))
+    simhash_dedup.shared_entries(prints, 2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
