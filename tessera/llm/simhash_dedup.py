@@ -123,14 +123,14 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, dense: int =
     few = members.where(F.col("n") <= dense).drop("n")
     one, two = few.withColumnRenamed("fingerprint", "a"), few.withColumnRenamed("fingerprint", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = one.join(two, entry).where((F.col("a") < F.col("b")) & near).select("a", "b")
+    pairs = one.join(two.hint("merge"), entry).where((F.col("a") < F.col("b")) & near).select("a", "b")
 
     crowd = members.where(F.col("n") > dense).select("fingerprint").distinct()
     around = crowd.select("fingerprint", F.explode(F.lit(flips(max_bits // 2))).alias("flip")).select(
         F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("centre"), F.col("fingerprint").alias("a")
     )
     least = around.groupBy("centre").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = around.join(least, "centre").where(F.col("a") != F.col("b")).select("a", "b")
+    stars = around.join(least.hint("merge"), "centre").where(F.col("a") != F.col("b")).select("a", "b")
     return pairs.unionByName(stars).distinct()
 
 
