@@ -35,6 +35,19 @@ def _ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(here, there))).where(F.col("vertex_id").isNotNull())
 
 
+def passed_on(links: DataFrame, state: DataFrame, followed: float) -> DataFrame:
+    """What each vertex receives in one round: a row per link, in the columns of ``state`` and ``received``.
+
+    A merge join, as broadcasts of every round's values would all pass through the driver.
+    """
+    senders = state.where(F.col("leaves") > 0).select(F.col("vertex_id").alias("src"), (F.lit(followed) * F.col("value") / F.col("leaves")).alias("sent"))
+    none = F.lit(None)
+    return links.join(senders.hint("merge"), "src").select(
+        F.col("dst").alias("vertex_id"), none.cast("bigint").alias("leaves"), none.cast("double").alias("value"),
+        none.cast("double").alias("before"), (F.col("n") * F.col("sent")).alias("received"),
+    )
+
+
 def importance(edges: DataFrame, path: str, followed: float = FOLLOWED, tolerance: float = TOLERANCE) -> DataFrame:
     """``(vertex_id, importance)``: the share of time that a random reader of the network spends at each vertex.
 
@@ -62,12 +75,7 @@ def importance(edges: DataFrame, path: str, followed: float = FOLLOWED, toleranc
     least, turn, steady = math.inf, 0, True
     while True:
         turn += 1
-        senders = state.where(F.col("leaves") > 0).select(F.col("vertex_id").alias("src"), (F.lit(followed) * F.col("value") / F.col("leaves")).alias("sent"))
-        none = F.lit(None)
-        received = links.join(senders, "src").select(
-            F.col("dst").alias("vertex_id"), none.cast("bigint").alias("leaves"), none.cast("double").alias("value"),
-            none.cast("double").alias("before"), (F.col("n") * F.col("sent")).alias("received"),
-        )
+        received = passed_on(links, state, followed)
         # A vertex's own row brings the 1 of the equation, so one aggregate serves those without links, too.
         stepped = state.withColumn("received", F.lit(1.0)).unionByName(received).groupBy("vertex_id").agg(
             F.max("leaves").alias("leaves"), F.max("value").alias("value"), F.max("before").alias("before"), F.sum("received").alias("step")

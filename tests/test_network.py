@@ -91,3 +91,10 @@ def test_path_choices(spark, tables):
     assert _path(spark, folder, 30, 40) == list(range(30, 41))
     assert _path(spark, folder, 30, 41) == []
     assert [tuple(r) for r in network.separation_path(spark, folder, 8, 10).collect()] == [(0, 8, None), (1, 9, "NINE"), (2, 10, None)]
+
+
+def test_importance_rounds_do_not_broadcast(spark, capsys):
+    links = spark.createDataFrame([(1, 2, 1), (2, 1, 2)], "src BIGINT, dst BIGINT, n BIGINT")
+    state = spark.createDataFrame([(1, 1, 1.0, 1.0), (2, 2, 1.0, 1.0)], "vertex_id BIGINT, leaves BIGINT, value DOUBLE, before DOUBLE")
+    network.passed_on(links, state, 0.85).explain()
+    assert "Broadcast" not in capsys.readouterr().out
