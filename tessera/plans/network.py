@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import top_per_group
 from tessera.operators.joins import salted_join
+from tessera.plans.common_neighbours import most_common_neighbours
 from tessera.plans.graph import ADJACENCY_SQL, MAX_DEPTH, Search, edges_from_lines
 from tessera.sources import read_table, write_table
 from tessera.storage import work_dir
@@ -220,17 +220,11 @@ SELECT step, vertex_id, name FROM path LEFT JOIN vertex_names USING (vertex_id)
 def link_suggestions(edges: DataFrame, path: str, k: int = 10) -> DataFrame:
     """``(vertex_id, rank, suggested_id, n_shared)``: the unlinked vertices with most common neighbours.
 
-    Pairs are formed at each common neighbour, whose list is split over many
-    tasks when it is long, and counted on the map side.  Ties go to the smaller id.
+    Ties go to the smaller id.  Pairs of vertices are counted where they are
+    ranked, so what is shuffled grows with the links, not with the pairs of a hub's neighbours.
     """
     links = write_table(links_between(edges), f"{path}/links")
-    around = _neighbours(links)
-    first, second = (around.select(F.col("vertex_id").alias("x"), F.col("neighbour").alias(end)) for end in "ab")
-    pairs = salted_join(first, second, "x").where(F.col("a") < F.col("b"))
-    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")).join(links, ["a", "b"], "left_anti")
-    ways = F.array(*[F.struct(F.col(x).alias("vertex_id"), F.col(y).alias("suggested_id"), "n_shared") for x, y in ("ab", "ba")])
-    order = [F.col("n_shared").desc(), F.col("suggested_id")]
-    ranked = top_per_group(shared.select(F.inline(ways)), ["vertex_id"], order, n=k, rank_col="rank")
+    ranked = most_common_neighbours(_neighbours(links), k)
     return ranked.select("vertex_id", F.col("rank").cast("int").alias("rank"), "suggested_id", "n_shared")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from conftest import assert_same_rows
 
-from tessera.plans import network
+from tessera.plans import common_neighbours, network
 from tessera.plans.graph import edges_from_lines
 
 JOBS = [
@@ -98,3 +98,35 @@ def test_importance_rounds_do_not_broadcast(spark, capsys):
     state = spark.createDataFrame([(1, 1, 1.0, 1.0), (2, 2, 1.0, 1.0)], "vertex_id BIGINT, leaves BIGINT, value DOUBLE, before DOUBLE")
     network.passed_on(links, state, 0.85).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_hub_neighbours_are_not_shuffled_as_pairs(spark, tmp_path, capsys):
+    # 4,000 vertices around one hub make eight million pairs.
+    edges = spark.range(2, 4002).selectExpr("1L AS src", "id AS dst")
+    found = network.link_suggestions(edges, str(tmp_path / "work"))
+    found.explain()
+    assert "hashpartitioning(a#" not in capsys.readouterr().out
+    best = {}
+    for r in found.collect():
+        best.setdefault(r.vertex_id, []).append(r.suggested_id)
+    assert best == {v: [w for w in range(2, 13) if w != v][:10] for v in range(2, 4002)}
+    around = edges.selectExpr("inline(array(struct(src AS vertex_id, dst AS neighbour), struct(dst AS vertex_id, src AS neighbour)))")
+    sent = common_neighbours.lists_by_block(around, 1).selectExpr("sum(size(members) + size(others))").first()[0]
+    assert sent <= 8000 * (common_neighbours.BLOCKS + 1)
+
+
+@pytest.mark.parametrize("small", [{}, {"TASK_NEIGHBOURS": 20}, {"STEP": 50}, {"TASK_NEIGHBOURS": 50, "STEP": 1}])
+def test_common_neighbours_in_parts(spark, monkeypatch, small):
+    for name, value in small.items():
+        monkeypatch.setattr(common_neighbours, name, value)
+    rng = random.Random(5)
+    links = {(a, b) for a, b in ((rng.choice([-1, 2, 3, rng.randint(4, 90)]), rng.randint(4, 90)) for _ in range(400)) if a != b}
+    around = {(a, b) for a, b in links} | {(b, a) for a, b in links}
+    near = {v: {b for a, b in around if a == v} for v, _ in around}
+    expected = {}
+    for v in near:
+        shared = sorted((-len(near[v] & near[w]), w) for w in near if w != v and w not in near[v] and near[v] & near[w])
+        expected.update({(v, i): (w, -n) for i, (n, w) in enumerate(shared[:4], 1)})
+    table = spark.createDataFrame(sorted(around), "vertex_id BIGINT, neighbour BIGINT")
+    rows = common_neighbours.most_common_neighbours(table, 4).collect()
+    assert {(r.vertex_id, r["rank"]): (r.suggested_id, r.n_shared) for r in rows} == expected and len(rows) == len(expected)
