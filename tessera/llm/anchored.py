@@ -20,6 +20,8 @@ from tessera.llm.documents import compressed, texts_of
 
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
+# Bits of a hash that give way to its place; blocks of text have fewer tokens.
+PLACES = np.uint64((1 << 24) - 1)
 # Packed runs are sent on once they hold about this many bytes.
 FLUSH_BYTES = 12 << 20
 # Aim of uncompressed bytes of runs in one bucket.
@@ -69,17 +71,21 @@ def least_of(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(data: bytes, starts: np.ndarray, ends: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """``(key, first, after)``: each run of windows with one minimiser, as window numbers ``first`` to ``after``."""
+    """``(key, first, after, place)``: each run of windows with one minimiser, as window numbers ``first`` to ``after``.
+
+    ``place`` is the token of the run, from 0, at which its minimiser starts.
+    """
     if len(starts) < window:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint32), none, none
+        return none.astype(np.uint32), none, none, none
     hashed = RangeHash(np.frombuffer(data, np.uint8))(starts[: len(starts) - anchor + 1], ends[anchor - 1 :])
-    least = least_of(hashed, window - anchor + 1)
-    # A run ends where the least hash changes or its first place leaves the window (it may have a second place).
-    cut = np.flatnonzero((least[1:] != least[:-1]) | (hashed[: len(least) - 1] == least[:-1])) + 1
-    first = np.concatenate(([0], cut))
+    # With its place in the low bits, the first of equal hashes is the least, and a run ends where the least changes.
+    least = least_of((hashed & ~PLACES) | np.arange(len(hashed), dtype=np.uint64), window - anchor + 1)
+    first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
+    after, least = np.concatenate((first[1:], [len(least)])), least[first]
     # Half a hash is enough to meet: runs that share it by chance are told apart when compared.
-    return (least[first] * MIX >> np.uint64(32)).astype(np.uint32), first, np.concatenate((cut, [len(least)]))
+    key = ((least & ~PLACES) * MIX >> np.uint64(32)).astype(np.uint32)
+    return key, first, after, (least & PLACES).astype(np.int64) - first
 
 
 def pack(table: pa.Table) -> bytes:

@@ -39,7 +39,7 @@ def word_runs(doc_id: int, text: bytes, window: int, anchor: int) -> Iterator[tu
         if len(words) >= window:
             joined = b" ".join(words)
             starts, ends = _bounds(joined)
-            keys, first, after = runs_of(joined, starts, ends, window, anchor)
+            keys, first, after, _ = runs_of(joined, starts, ends, window, anchor)
             lo, hi = starts[first].tolist(), ends[after + (window - 2)].tolist()
             for key, f, a, s, e in zip(keys.tolist(), first.tolist(), after.tolist(), lo, hi):
                 yield key, doc_id, at + f, a - f, joined[s:e]

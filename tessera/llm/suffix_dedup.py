@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import anchored
-from tessera.llm.anchored import MIX, RUNS, RangeHash, least_of, runs_of, shared_keys, spans_table
+from tessera.llm.anchored import MIX, RUNS, runs_of, shared_keys, spans_table
 from tessera.llm.documents import BLOCK_BYTES, beside_others, boxed, original_texts, parts_for, text_bytes
 from tessera.sources import read_table
 
@@ -38,27 +38,11 @@ def byte_runs(doc_id: int, text: bytes, window: int, anchor: int) -> Iterator[tu
     for at in range(0, max(1, len(text) - window + 1), BLOCK_BYTES):
         block = text[at : at + BLOCK_BYTES + window - 1]
         places = np.arange(len(block) + 1)
-        keys, first, after = runs_of(block, places[:-1], places[1:], window, anchor)
-        where = anchor_places(block, first, after, window, anchor)
+        keys, first, after, where = runs_of(block, places[:-1], places[1:], window, anchor)
         for key, f, a, p in zip(keys.tolist(), first.tolist(), after.tolist(), where.tolist()):
             yield key, doc_id, at + f, a - f, block[f : a + window - 1], p
 
 
-def anchor_places(block: bytes, first: np.ndarray, after: np.ndarray, window: int, anchor: int) -> np.ndarray:
-    """Where in each run its minimiser starts, all windows of the run included."""
-    place = after - 1 - first
-    if not len(first):
-        return place
-    starts = np.arange(len(block) - anchor + 1)
-    hashed = RangeHash(np.frombuffer(block, np.uint8))(starts, starts + anchor)
-    least = least_of(hashed, window - anchor + 1)[first]
-    open_ = np.flatnonzero(hashed[first + place] != least)
-    while len(open_):
-        place[open_] += 1
-        open_ = open_[hashed[first[open_] + place[open_]] != least[open_]]
-    return place
-
-
 def _digits(data: bytes) -> np.ndarray:
     """The eight bytes from every place of ``data`` on, as a number."""
     return np.ndarray((max(0, len(data) - DIGIT + 1),), "<u8", data, 0, (1,))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, quality, simhash_dedup, substring_dedup, suffix_dedup
+from tessera.llm import anchored, line_dedup, quality, simhash_dedup, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, others STRING, n_lines INT"
 WHITE = " \t\n\r\x0b\x0c"
@@ -135,3 +135,24 @@ def test_index_entries_are_never_broadcast(spark, capsys):
     prints = spark.range(500).select((F.col("id") * 3).alias("fingerprint"))
     simhash_dedup.shared_entries(prints, 2).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_minimisers_are_placed_with_one_hash_of_the_text(monkeypatch):
+    hashed = []
+
+    class Counted(anchored.RangeHash):
+        def __init__(self, data):
+            hashed.append(len(data))
+            super().__init__(data)
+
+    for module in (anchored, suffix_dedup):
+        monkeypatch.setattr(module, "RangeHash", Counted, raising=False)
+    # Made-up text with repeats, so that some windows hold their minimiser twice.
+    text = b"".join(bytes([97 + i * i % 7]) * (i % 5) for i in range(400)) + b"abcdefghijkl" * 20
+    runs = list(suffix_dedup.byte_runs(1, text, 50, 10))
+    assert hashed == [len(text)]
+    assert [r[2] for r in runs] == [0, *(r[2] + r[3] for r in runs[:-1])] and runs[-1][2] + runs[-1][3] == len(text) - 49
+    keys = {}
+    for key, _, _, windows, run, place in runs:
+        assert windows - 1 <= place <= 40
+        assert keys.setdefault(run[place : place + 10], key) == key
