op4_benchmark_decontamination: compare each window with an item once, where they meet

Symptom: shuffled data grew faster than the documents (14 MB at 0.10 GB, 113 MB at 0.51 GB, a power of 1.27), and comparing windows with items took the most CPU time of any stage.
Evidence: removing repeated pairs shuffled 286,286 pairs with both arrays of hashes and removed none across tasks; the stage after it spent 98 CPU seconds numbering repeated hashes anew for every pair, several times over.
Fix: a pair is kept only in the first block in which it is near, so no shuffle has to find repeats, and shared hashes are counted with plain set operations unless both sides have repeats. The similarity is the same.
Effect: at 0.6 GB of input CPU 525 -> 345 s, shuffle 0.18 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.84 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 212 -> 69 MB; at 6 GB of input CPU 3960 -> 2256 s, shuffle 1.90 -> 0.02 GB, spill 0.49 -> 0.00 GB, read 19.91 -> 18.36 GB, longest task 98 -> 25 s, peak JVM execution memory of a task 942 -> 73 MB; with hot keys, at 0.6 GB of input CPU 380 -> 238 s, shuffle 0.13 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.55 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 174 -> 69 MB.

@@ -120,6 +120,39 @@ def window_ranges(docs: DataFrame, items: DataFrame) -> DataFrame:
     return ranges.select("doc_id", "size", F.greatest("low", before + 1).alias("low"), "high").where("low <= high")
 
 
+def shared_hashes(x: str, y: str) -> Column:
+    """How many hashes two array columns have in common, repeats counted."""
+    # An array without repeats meets each hash of the other once at most, so plain sets tell the number.
+    plain = (F.size(F.array_distinct(x)) == F.size(x)) | (F.size(F.array_distinct(y)) == F.size(y))
+    counted = F.size(F.array_intersect(F.expr(COUNTED.format(x)), F.expr(COUNTED.format(y))))
+    return F.when(plain, F.size(F.array_intersect(x, y))).otherwise(counted)
+
+
+def similar_windows(windows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    """``(doc_id, item_id, start, size, distance, similarity)`` of every window and item that are similar enough.
+
+    A pair is compared where its first near block brings it together, so
+    other near blocks do not repeat it and hashes are not shuffled to find repeats.
+    """
+    blocks = F.explode(F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b, {_block('b')} AS v))")).alias("k")
+    index = items.select(
+        "item_id", "size", F.col("hashes").alias("item_hashes"), F.col("fingerprint").alias("item_print"), blocks
+    ).select("*", F.explode(F.lit(near_blocks())).alias("flip"))
+    index = index.select("item_id", "size", "item_hashes", "item_print", F.col("k.b").alias("b"), F.col("k.v").bitwiseXOR(F.col("flip")).alias("v"))
+    probes = windows.select("*", blocks)
+    probes = probes.select("doc_id", "start", "size", "hashes", "fingerprint", F.col("k.b").alias("b"), F.col("k.v").alias("v"))
+
+    apart = F.col("fingerprint").bitwiseXOR(F.col("item_print"))
+    width = 64 // BLOCKS
+    in_block = [F.bit_count(F.shiftrightunsigned(apart, width * b).bitwiseAND(F.lit(2**width - 1))) for b in range(BLOCKS)]
+    first = F.coalesce(*[F.when(n <= RADIUS // BLOCKS, b) for b, n in enumerate(in_block)])
+    near = probes.join(index, ["size", "b", "v"]).withColumn("distance", F.bit_count(apart))
+    near = near.where((F.col("distance") <= RADIUS) & (F.col("b") == first))
+    shared = shared_hashes("hashes", "item_hashes")
+    similarity = shared / (F.size("hashes") + F.size("item_hashes") - shared)
+    return near.select("doc_id", "item_id", "start", "size", "distance", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, start, size, distance, similarity)`` of every item found in a document.
 
@@ -141,20 +174,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     # Stored, so that later conditions read the hashes instead of computing them again per pair.
     windows = write_table(windows.select("*", F.expr(FINGERPRINT).alias("fingerprint")), work_dir(spark, "benchmark-prints"))
 
-    probes = windows.select("*", F.explode(F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b, {_block('b')} AS v))")).alias("k"))
-    index = items.select(
-        F.col("item_id"), F.col("size"), F.col("hashes").alias("item_hashes"), F.col("fingerprint").alias("item_print"),
-        F.explode(F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b, {_block('b')} AS v))")).alias("k"),
-    ).select("*", F.explode(F.lit(near_blocks())).alias("flip"))
-    index = index.select("item_id", "size", "item_hashes", "item_print", F.col("k.b").alias("b"), F.col("k.v").bitwiseXOR(F.col("flip")).alias("v"))
-    probes = probes.select("doc_id", "start", "size", "hashes", "fingerprint", F.col("k.b").alias("b"), F.col("k.v").alias("v"))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
-    near = probes.join(index, ["size", "b", "v"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS)
-    near = write_table(near.dropDuplicates(["doc_id", "start", "size", "item_id"]), work_dir(spark, "benchmark-pairs"))
-
-    counted = near.select("*", F.expr(COUNTED.format("hashes")).alias("x"), F.expr(COUNTED.format("item_hashes")).alias("y"))
-    similarity = F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y"))
-    sure = counted.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
+    sure = similar_windows(windows, items, min_similarity)
     best = F.max_by(F.struct("start", "size", "distance", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     return sure.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 

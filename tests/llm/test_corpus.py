@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,6 +93,34 @@ def test_phrases_shared_by_many_items_open_no_windows(spark):
     assert [(r.doc_id, r.item_id, r.start) for r in decontamination.contaminated(docs, bench).collect()] == [(20, 7, 50)]
 
 
+def test_repeated_shingles_count_as_often_as_both_sides_have_them(spark):
+    rows = [([1, 2, 3], [2, 3, 4]), ([1, 1, 1, 2], [1, 1, 3]), ([5, 5], [5, 6]), ([7, 7, 8, 8, 8], [8, 8, 7, 7, 7]), ([1], [2]), ([], [1])]
+    got = spark.createDataFrame(rows, "x ARRAY<BIGINT>, y ARRAY<BIGINT>").select("x", "y", decontamination.shared_hashes("x", "y").alias("n"))
+    assert {(*r.x, None, *r.y): r.n for r in got.collect()} == {(*x, None, *y): (Counter(x) & Counter(y)).total() for x, y in rows}
+
+
+def test_windows_and_items_are_compared_once_without_a_shuffle(spark):
+    """Pairs that are near in several blocks come once, and windows with their hashes stay where they are."""
+    hashes = list(range(100, 109))
+    items = spark.createDataFrame([(1, 13, hashes, 0)], "item_id BIGINT, size INT, hashes ARRAY<BIGINT>, fingerprint BIGINT")
+    prints = {1: 0, 2: 0b111, 3: -1, 4: 0b111 << 61, 5: sum(0b111 << 8 * b for b in range(7)), 6: sum(0b111 << 8 * b for b in range(8))}
+    windows = spark.createDataFrame(
+        [(d, 0, 13, hashes, p - (1 << 64) if p >= 1 << 63 else p) for d, p in prints.items()] + [(7, 0, 13, list(range(104, 113)), 0)],
+        "doc_id BIGINT, start INT, size INT, hashes ARRAY<BIGINT>, fingerprint BIGINT",
+    )
+    found = decontamination.similar_windows(windows, F.broadcast(items), 0.8)
+    assert sorted((r.doc_id, r.distance, r.similarity) for r in found.collect()) == [(1, 0, 1.0), (2, 3, 1.0), (4, 3, 1.0), (5, 21, 1.0)]
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_odd_rows_hold_no_benchmark_items_of_their_own(spark):
+    words = _text(random.Random(8), 30)
+    docs = spark.createDataFrame([(1, words), (1, words), (2, None), (3, ""), (4, "a b")], "doc_id BIGINT, text STRING")
+    bench = spark.createDataFrame([(1, words), (1, words), (2, None), (3, "a b")], "item_id BIGINT, text STRING")
+    found = decontamination.contaminated(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.size, r.distance, r.similarity) for r in found] == [(1, 1, 0, 30, 0, 1.0)]
+
+
 def test_encoder_gives_the_ids_of_the_file():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     source, encode, rng = Tokenizer.from_file(path), packing.encoder(path), random.Random(3)
