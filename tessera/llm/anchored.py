@@ -30,7 +30,9 @@ BUCKET_BYTES = 12 << 20
 RUNS = pa.schema([
     ("key", pa.uint32()), ("doc_id", pa.int64()), ("first", pa.int64()), ("windows", pa.int64()), ("run", pa.large_binary())
 ])
-COMPACT = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+# Levels of zstd; runs of words take less than half the CPU time at QUICK and are a few percent larger.
+COMPACT = 6
+QUICK = 3
 SPANS = "doc_id BIGINT, start BIGINT, stop BIGINT"
 SPAN_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
 
@@ -88,9 +90,10 @@ def runs_of(data: bytes, starts: np.ndarray, ends: np.ndarray, window: int, anch
     return key, first, after, (least & PLACES).astype(np.int64) - first
 
 
-def pack(table: pa.Table) -> bytes:
+def pack(table: pa.Table, level: int = COMPACT) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=COMPACT) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=options) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -118,6 +121,7 @@ def send_runs(
     buckets: int,
     columns: pa.Schema = RUNS,
     unsent: Sequence[str] = (),
+    level: int = COMPACT,
 ) -> DataFrame:
     """``(bucket, runs, spans)``: the runs of all documents, packed per bucket and batch.
 
@@ -125,7 +129,8 @@ def send_runs(
     first; ``unsent`` names columns that the receiver can tell by itself.  ``combine`` settles
     what one batch can tell by itself: it returns the runs still to be
     compared and the spans already known to repeat, so a passage that many
-    documents share is sent once per batch, not once per document.
+    documents share is sent once per batch, not once per document.  ``level``
+    tells how hard runs are compressed.
     """
 
     def flush(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +140,7 @@ def send_runs(
         found = list(by_bucket(left, buckets)) if len(left) else []
         for b, part in found:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([b], pa.int64()), pa.array([pack(part.drop_columns([*unsent]))], pa.binary()), pa.array([settled], pa.binary())],
+                [pa.array([b], pa.int64()), pa.array([pack(part.drop_columns([*unsent]), level)], pa.binary()), pa.array([settled], pa.binary())],
                 ["bucket", "runs", "spans"],
             )
             settled = None

@@ -119,7 +119,8 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, anchor: i
     anchor = min(anchor, window)
     buckets = parts_for(docs, OVERLAP * text_bytes(docs), anchored.BUCKET_BYTES)
     sent = anchored.send_runs(
-        docs, lambda d, t: word_runs(d, t, window, anchor), lambda table: settle(table, window), buckets
+        docs, lambda d, t: word_runs(d, t, window, anchor), lambda table: settle(table, window), buckets,
+        level=anchored.QUICK,
     )
     spans = anchored.repeated_spans(sent, lambda table: repeats(table, window))
     rows = anchored.with_spans(boxed(docs), spans)

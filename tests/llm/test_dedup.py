@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -74,6 +75,24 @@ def test_repeated_word_windows(spark, rows, window):
     assert {(r.others.others, r.others.n_lines) for r in got} == {("x", 7)}
 
 
+def test_quickly_packed_runs_come_back_whole():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(2000)]
+    runs = list(substring_dedup.word_runs(1, " ".join(rng.choices(words, k=20_000)).encode(), 35, 5))
+    table = pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*runs), anchored.RUNS.types)], schema=anchored.RUNS)
+    packed = anchored.pack(table, anchored.QUICK)
+    assert anchored.unpack(pa.chunked_array([[packed]])).equals(table)
+    assert len(packed) < 1.2 * len(anchored.pack(table))
+
+
+def test_odd_rows_keep_their_words(spark):
+    text = " ".join(map(str, range(40)))
+    docs = [(1, text), (1, text), (2, None), (3, ""), (4, "one  two")]
+    left = substring_dedup.remove_repeated_words(spark.createDataFrame(docs, "doc_id BIGINT, text STRING"))
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in left.collect())
+    assert got == [(1, 40, 40, ""), (1, 40, 40, ""), (2, 0, 0, ""), (3, 0, 0, ""), (4, 2, 0, "one two")]
+
+
 @pytest.mark.parametrize("window", [9, 50])
 def test_strings_of_earlier_documents(spark, rows, window):
     first = {}
